@@ -290,7 +290,7 @@ def precipitation_by_day(view: DataFrame, cargo=None, bodies=None, levels=None)
     """Per date: mean precipitation probability and the most common band (ties: first label)."""
     rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels)
     return rows.groupBy("forecast_date").agg(
-        F.avg("actual_precip_prob").cast("double").alias("mean_precip_prob"),
+        F.avg(F.col("actual_precip_prob").cast("double")).alias("mean_precip_prob"),
         F.mode("precip_risk", deterministic=True).alias("precip_risk"),
     )
 
