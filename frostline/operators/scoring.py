@@ -18,17 +18,39 @@ DEFAULT_SALT = 8
 DEFAULT_GRID_BUCKETS = 16
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread the small input of a fan-out step over ``spark.sql.shuffle.partitions`` tasks.
+
+    A grading step emits many rows per input row, so its input is moved once
+    (cheap: it is the small side) to make sure the output is produced by many
+    tasks whatever the input's file layout.  The count is explicit, so adaptive
+    execution keeps it instead of coalescing the small input into one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def action_texts(stored_assessments: DataFrame) -> DataFrame:
     """Advice text per risk level: the text stored with that level, else the default.
 
-    A hash aggregate over two columns (map-side combined to at most one row per
-    label per task), so its output is bounded by the number of labels.
+    Only the five known labels are kept, so the result has at most five rows:
+    a proven bound that makes it safe to broadcast into the grading join
+    (a shuffle on the label would put every graded row into five tasks).
+    The stored texts come from a distinct over two columns (a hash aggregate,
+    combined map-side to a few rows per task); only those few rows reach the
+    string ``min``, which Spark runs as a sort-based aggregate.
     """
-    stored = stored_assessments.groupBy("risk_level").agg(F.min("recommended_action").alias("stored_action"))
+    stored = (
+        stored_assessments.where(F.col("risk_level").isin(risk.LEVELS))
+        .select("risk_level", "recommended_action")
+        .distinct()
+        .groupBy("risk_level")
+        .agg(F.min("recommended_action").alias("stored_action"))
+    )
     defaults = stored_assessments.sparkSession.createDataFrame(
         list(risk.DEFAULT_ACTIONS.items()), "risk_level string, default_action string"
     )
-    return defaults.join(stored, "risk_level", "full_outer").select(
+    return defaults.join(stored, "risk_level", "left").select(
         "risk_level", F.coalesce("stored_action", "default_action").alias("recommended_action")
     )
 
@@ -51,12 +73,12 @@ def classify_exceedance(forecasts: DataFrame, cargo_now: DataFrame, buckets: int
     hashed into ``buckets`` and the cargo rows are repeated once per bucket, so
     the grid is built by a hash join spread over many tasks, never a nested loop.
     """
-    days = forecasts.select(
+    days = spread(forecasts.select(
         "forecast_id",
         "temp_max_f",
         "humidity_avg_pct",
         F.pmod(F.xxhash64("forecast_id"), F.lit(buckets)).alias("_b"),
-    )
+    ))
     limits = cargo_now.select(
         "cargo_type_id",
         F.col("temp_max_f").alias("_cargo_temp"),
@@ -103,14 +125,14 @@ def build_assessments(
     its own and never enters ``risk_level``.
     """
     days = days_by_site(
-        forecasts.select(
+        spread(forecasts.select(
             "forecast_id",
             "location_id",
             "forecast_date",
             "temp_max_f",
             "humidity_avg_pct",
             "precipitation_prob_pct",
-        ),
+        )),
         salt,
     )
     site_pairs = pairs_by_site(pairs.select("warehouse_id", "cargo_type_id", "location_id"), salt)
@@ -132,7 +154,8 @@ def build_assessments(
             risk.grade_precipitation("precipitation_prob_pct").alias("precip_risk"),
         )
     )
-    return graded.join(actions, "risk_level", "left").select(
+    # ``actions`` holds at most one row per known label (see ``action_texts``).
+    return graded.join(F.broadcast(actions), "risk_level", "left").select(
         "forecast_id",
         "warehouse_id",
         "cargo_type_id",

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frostline.operators import ingest, loading, quality, scoring, seeds
 from frostline.sources import schemas
-from frostline.sources.tables import Tables, TableStore
+from frostline.sources.tables import Tables, TableStore, list_dirs
 
 DIMENSIONS = ["locations", "weather_codes", "cargo_types", "warehouses"]
 SNAPSHOT = "forecast_snapshot"
@@ -66,15 +67,35 @@ def append_forecasts(store: TableStore, batch: DataFrame) -> tuple[DataFrame, in
     return written, inserted, skipped
 
 
+ADVICE = "advice_texts"
+ADVICE_TYPE = T.StructType([
+    T.StructField("risk_level", T.StringType()),
+    T.StructField("recommended_action", T.StringType()),
+])
+
+
+def advice_texts(store: TableStore) -> DataFrame:
+    """The advice text per risk level, kept as a five-row lookup table in the store.
+
+    Built once from the stored assessments (the text each level was stored
+    with) and read back afterwards, so daily runs and stream micro-batches do
+    not rescan the whole assessment history for five strings.
+    """
+    if list_dirs(store.spark, f"{store.root}/{ADVICE}"):
+        return store.read(ADVICE, ADVICE_TYPE)
+    return store.replace(ADVICE, scoring.action_texts(store.read("risk_assessments")))
+
+
 def append_assessments(
     store: TableStore, warehouses_now: DataFrame, cargo_now: DataFrame, bridge: DataFrame
 ) -> DataFrame:
     """Grade every stored forecast day without any assessment and append the grades in one write."""
+    actions = advice_texts(store)
     forecasts = store.read("daily_forecasts")
     stored = store.read("risk_assessments")
     pending = loading.unassessed_forecasts(forecasts, stored)
     pairs = seeds.valid_pairs(bridge, warehouses_now, cargo_now)
-    graded = scoring.build_assessments(pending, pairs, cargo_now, scoring.action_texts(stored))
+    graded = scoring.build_assessments(pending, pairs, cargo_now, actions)
     return store.append("risk_assessments", loading.with_risk_ids(graded, stored), sort_by="forecast_date")
 
 
