@@ -179,7 +179,7 @@ def partial_day_audit(
         .groupBy(*DAY, *pair_key)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    days = assessed.select(*DAY).distinct()
+    days = scoring.spread(assessed.select(*DAY).distinct())
     expected = (
         scoring.days_by_site(days, salt)
         .join(scoring.pairs_by_site(pairs.select(*pair_key, "location_id"), salt), ["location_id", "_salt"])

@@ -112,6 +112,9 @@ def warehouse_summary(assessments: DataFrame, warehouses_now: DataFrame) -> Data
     map-side; a very common name does not gather its rows in one task.
     ``worst_risk_level`` is the greatest label in plain text order (so High
     with Low gives Low); ``worst_risk_by_severity`` is the label of the top score.
+    The string ``max`` makes Spark aggregate by sorting; one sorted pass over
+    the rows still costs less than splitting the string part into a second
+    scan and joining it back.
     """
     named = assessments.select("warehouse_id", "cargo_type_id", "forecast_date", "risk_level").join(
         warehouses_now.select("warehouse_id", "warehouse_name"), "warehouse_id"
