@@ -104,7 +104,8 @@ def stale_grades(stored: DataFrame, regrade: DataFrame) -> DataFrame:
 def late_arrivals(responses: DataFrame, rows: DataFrame, hours: int = 24) -> DataFrame:
     """Responses that landed more than ``hours`` after their fetch, and the site days they still add."""
     late = (
-        responses.dropDuplicates(["seq"])
+        responses.select("seq", "location_id", "fetched_at", "landed_at")
+        .distinct()
         .withColumn("_delay", (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / 3.6e9)
         .where(F.col("_delay") > hours)
         .select("seq", "location_id", "fetched_at", "landed_at", F.col("_delay").cast("double").alias("delay_hours"))

@@ -34,8 +34,13 @@ FORECAST_COLUMNS = ["weather_code_id", "temp_max_f", "temp_min_f", "humidity_avg
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows with the same seq are copies of one response."""
-    return responses.dropDuplicates(["seq"])
+    """One row per ``seq``: rows with the same seq are exact copies of one response.
+
+    A whole-row ``distinct`` groups on the row itself, which Spark runs as a hash
+    aggregate; keeping one row per seq by key would need ``first`` over the
+    array columns and fall back to a sort-based aggregate.
+    """
+    return responses.distinct()
 
 
 def step_count(start: str = "start_s", end: str = "end_s", interval: str = "interval_s") -> Column:
