@@ -199,3 +199,48 @@ def partial_day_audit(
         *DAY, *[F.col(c).cast("long").alias(c) for c in
                 ["assessed_pairs", "expected_pairs", "missing_pairs", "extra_pairs", "repeated_rows"]]
     )
+
+
+def pair_risk_streaks(assessments: DataFrame) -> DataFrame:
+    """Runs of consecutive days at High or worse per warehouse-cargo pair.
+
+    Elevated days are first reduced to one row per pair and date (repeated
+    rows count once), then numbered within the pair; consecutive dates share
+    ``date - number`` as their run key (gaps and islands).  The window holds
+    one pair's elevated days, bounded by the calendar, never a whole site.
+    """
+    from pyspark.sql import Window
+
+    pair = ["warehouse_id", "cargo_type_id"]
+    days = (
+        assessments.where(F.col("risk_level").isin(risk.ELEVATED))
+        .groupBy(*pair, "forecast_date")
+        .agg(F.max(risk.score("risk_level")).alias("_score"), F.min("location_id").alias("_site"))
+    )
+    ordered = Window.partitionBy(*pair).orderBy("forecast_date")
+    runs = days.withColumn("_run", F.date_sub("forecast_date", F.row_number().over(ordered)))
+    return runs.groupBy(*pair, "_run").agg(
+        F.min("_site").alias("location_id"),
+        F.min("forecast_date").alias("streak_start"),
+        F.max("forecast_date").alias("streak_end"),
+        F.count(F.lit(1)).cast("long").alias("days"),
+        F.max("_score").alias("_worst"),
+    ).select(
+        *pair, "location_id", "streak_start", "streak_end", "days",
+        risk.label("_worst").alias("worst_risk_level"),
+    )
+
+
+def site_weekly_rollup(assessments: DataFrame) -> DataFrame:
+    """Per site and week (starting Monday): assessments per level and the share elevated."""
+    week = F.date_trunc("week", F.col("forecast_date")).cast("date")
+    per_week = assessments.groupBy("location_id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).cast("long").alias("assessments"),
+        *[risk.level_count(lvl).alias(c) for c, lvl in SITE_LEVELS.items()],
+        F.count_distinct("forecast_date").cast("long").alias("days"),
+    )
+    elevated = F.col("very_high_count") + F.col("high_count")
+    return per_week.select(
+        "location_id", "week_start", "days", "assessments", *SITE_LEVELS,
+        (elevated / F.col("assessments")).cast("double").alias("elevated_share"),
+    )

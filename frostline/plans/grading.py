@@ -51,3 +51,13 @@ def partial_day_audit(spark: SparkSession, root: str) -> DataFrame:
 def site_day_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per site and day, stored grades at each level, keyed by site."""
     return audits.site_day_exposure(Model(spark, root).assessments)
+
+
+def pair_risk_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days each warehouse-cargo pair spent at High or worse."""
+    return audits.pair_risk_streaks(Model(spark, root).assessments)
+
+
+def site_weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and week, stored grades per level and the share elevated."""
+    return audits.site_weekly_rollup(Model(spark, root).assessments)
