@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
@@ -327,15 +327,23 @@ DETAIL_COLUMNS = [
 
 
 def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, page: int | None = None) -> DataFrame:
-    """Filtered rows, most severe first and numbered; one page of fifteen when ``page`` is given."""
+    """Filtered rows, most severe first and numbered; one page of fifteen when ``page`` is given.
+
+    Without a page every row is numbered (a distributed sort, see
+    ``number_rows``).  A page is a top-k by definition: Spark keeps the best
+    ``15 * (page + 1)`` rows per task and merges them, and only those rows are
+    numbered, so a page costs one pass over the data and no full sort.
+    """
     rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels).select(
         *[c for c in DETAIL_COLUMNS if c != "position"]
     )
-    numbered = number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
-    if page is not None:
-        first = PAGE_SIZE * page + 1
-        numbered = numbered.where(F.col("position").between(first, first + PAGE_SIZE - 1))
-    return numbered
+    if page is None:
+        return number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
+    first = PAGE_SIZE * page + 1
+    top = rows.orderBy(*severity_order()).limit(PAGE_SIZE * (page + 1))
+    # At most one page per page index, so this window sees a bounded number of rows.
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*severity_order())).cast("long"))
+    return numbered.where(F.col("position") >= first).select(*DETAIL_COLUMNS)
 
 
 FILTER_OPTIONS = ["forecast_date", "warehouse_name", "cargo_name", "regulatory_body"]
