@@ -76,6 +76,7 @@ def write_scenario(spark: SparkSession, folder: str, first_day: int, revise_day2
         "cargo_types": [(*row, i + 1) for i, row in enumerate(CARGO)],
         "warehouses": [(w, f"Test depot {w}", f"{w} Test Road", 1, w) for w in range(1, 6)],
         "warehouse_cargo": PAIRS,
+        "warehouse_changes": [],
         "forecast_responses": [response(first_day, first_day, days, fetched)],
         "daily_forecasts": [],
         "risk_assessments": [],

@@ -15,8 +15,12 @@ from .golden import EXPECTED_COUNTS, EXPECTED_PRECIP, write_scenario
 
 
 @pytest.fixture(scope="module")
-def runs(spark):
-    base = tempfile.mkdtemp(prefix="frostline-golden-")
+def base():
+    return tempfile.mkdtemp(prefix="frostline-golden-")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, base):
     write_scenario(spark, f"{base}/run1", first_day=1)
     write_scenario(spark, f"{base}/run2", first_day=2, revise_day2=90.0)
     store = TableStore(spark, f"{base}/store", source=f"{base}/run1")
@@ -26,6 +30,17 @@ def runs(spark):
     return store, first, second, third
 
 
+def test_reference_sql_agrees_on_the_loaded_path(runs, base):
+    from frostline.plans.sql import reference_sql
+
+    from .compare import duckdb_for
+
+    first = runs[1]
+    row = duckdb_for(f"{base}/run1").execute(reference_sql()["daily_load_run"]).fetchone()
+    assert row == (first.run_status, first.critical_findings, first.warnings, first.new_forecasts,
+                   first.new_assessments)
+
+
 def test_run_counts(runs):
     _, first, second, third = runs
     assert (first.run_status, first.new_forecasts, first.new_assessments) == ("loaded", 7, 84)
