@@ -75,7 +75,7 @@ def _unpivot_report(one_row: DataFrame, entries: list[tuple[str, str, str, str,
 
 # -- forecast-stage checks -------------------------------------------------
 
-def temperature_out(df: DataFrame | None = None) -> Column:
+def temperature_out() -> Column:
     return risk.out_of_range(F.col("temp_max_f"), risk.TEMPERATURE_RANGE_F) | risk.out_of_range(
         F.col("temp_min_f"), risk.TEMPERATURE_RANGE_F
     )
@@ -187,14 +187,14 @@ def check_required_fields(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def surplus_keys(df: DataFrame, keys: list[str]) -> Column:
-    """Aggregate over ``df.groupBy(keys).count()``: c - 1 per key value seen c times."""
+def surplus_keys() -> Column:
+    """Aggregate over ``groupBy(keys).count()``: c - 1 per key value seen c times."""
     return F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
 
 
 def key_report(df: DataFrame, table: str, keys: list[str], check_id: str, subject: str | None = None) -> DataFrame:
     counts = df.groupBy(*keys).count()
-    return counts.agg(*report_row(check_id, table, subject or ", ".join(keys), CRITICAL, surplus_keys(df, keys)))
+    return counts.agg(*report_row(check_id, table, subject or ", ".join(keys), CRITICAL, surplus_keys()))
 
 
 UNIQUE_KEYS = {

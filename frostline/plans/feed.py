@@ -29,10 +29,6 @@ def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dedupe_keep_first(Model(spark, root).forecast_rows, report)
 
 
-def rejected_responses_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.rejected_responses(Model(spark, root).responses)
-
-
 def resolve_location(spark: SparkSession, root: str) -> DataFrame:
     """The stored site id for each (city, state) named in the landed responses.
 

@@ -80,3 +80,26 @@ class Model:
     @cached_property
     def summary(self) -> DataFrame:
         return views.warehouse_summary(self.assessments, self.warehouses_now)
+
+    def register_views(self) -> list[str]:
+        """Register the stored tables and the four reporting views as temporary views for SQL."""
+        named = {name: self.tables[name] for name in ["daily_forecasts", "risk_assessments"]}
+        named.update({
+            "locations": self.locations_now,
+            "warehouses": self.warehouses_now,
+            "cargo_types": self.cargo_now,
+            "weather_codes": self.codes,
+            "vw_daily_forecast": self.daily,
+            "vw_risk_assessments": self.risk_view,
+            "vw_warehouse_summary": self.summary,
+            "vw_executive_kpis": self.kpis,
+        })
+        for name, df in named.items():
+            df.createOrReplaceTempView(name)
+        return sorted(named)
+
+
+def query_view(spark: SparkSession, root: str, sql: str, params: dict | None = None) -> DataFrame:
+    """Run SQL against the reporting views of ``root``, with named parameters (``:name``)."""
+    Model(spark, root).register_views()
+    return spark.sql(sql, args=params or None)
