@@ -244,3 +244,30 @@ def site_weekly_rollup(assessments: DataFrame) -> DataFrame:
         "location_id", "week_start", "days", "assessments", *SITE_LEVELS,
         (elevated / F.col("assessments")).cast("double").alias("elevated_share"),
     )
+
+
+def threshold_headroom(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFrame) -> DataFrame:
+    """Per cargo type and day: the tightest margin to its limits across the sites that store it.
+
+    Headroom is the cargo's maximum minus the day's forecast (negative when the
+    limit is exceeded).  Pairs are first reduced to distinct (site, cargo
+    type), so a site fans out by at most the number of cargo types; the
+    per-(cargo, day) minimum is a hash aggregate combined map-side.
+    """
+    site_cargo = pairs.select("location_id", "cargo_type_id").distinct()
+    limits = cargo_now.select(
+        "cargo_type_id", F.col("temp_max_f").alias("_tmax"), F.col("humidity_max_pct").alias("_hmax")
+    )
+    days = scoring.spread(forecasts.select("location_id", "forecast_date", "temp_max_f", "humidity_avg_pct"))
+    margins = days.join(site_cargo, "location_id").join(limits, "cargo_type_id").select(
+        "cargo_type_id",
+        "forecast_date",
+        "location_id",
+        (F.col("_tmax") - F.col("temp_max_f")).alias("_temp"),
+        (F.col("_hmax") - F.col("humidity_avg_pct")).alias("_hum"),
+    )
+    return margins.groupBy("cargo_type_id", "forecast_date").agg(
+        F.count(F.lit(1)).cast("long").alias("sites"),
+        F.min("_temp").cast("decimal(6,2)").alias("min_temp_headroom"),
+        F.min("_hum").cast("decimal(6,2)").alias("min_humidity_headroom"),
+    )

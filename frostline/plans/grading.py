@@ -61,3 +61,9 @@ def pair_risk_streaks(spark: SparkSession, root: str) -> DataFrame:
 def site_weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per site and week, stored grades per level and the share elevated."""
     return audits.site_weekly_rollup(Model(spark, root).assessments)
+
+
+def threshold_headroom(spark: SparkSession, root: str) -> DataFrame:
+    """Per cargo type and day, the smallest margin between forecast and limit across its sites."""
+    m = Model(spark, root)
+    return audits.threshold_headroom(m.forecasts, m.pairs, m.cargo_now)
