@@ -213,6 +213,21 @@ def risk_matrix(view: DataFrame, warehouses=None, levels=None, buckets: int = 16
     )
 
 
+def risk_matrix_wide(matrix: DataFrame, cargo_names: Sequence[str]) -> DataFrame:
+    """The matrix as one row per warehouse name and one score column per cargo name.
+
+    The cargo names are passed in (they come from the small cargo dimension),
+    so the pivot needs no extra job to find them and its width is bounded by
+    the caller; the long form from ``risk_matrix`` is the one that scales.
+    """
+    return (
+        matrix.groupBy("warehouse_name")
+        .pivot("cargo_name", list(cargo_names))
+        .agg(F.first("risk_score"))
+        .fillna(0, subset=list(cargo_names))
+    )
+
+
 def warehouse_risk_counts(view: DataFrame, summary: DataFrame, warehouses=None, levels=None) -> DataFrame:
     """Level counts per warehouse name at today, or at every date when the filters leave no rows.
 

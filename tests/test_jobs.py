@@ -164,3 +164,12 @@ def test_code_lookup_keeps_supplied_nulls_and_spaces(spark, small):
     seeded = {r["weather_code_id"] for r in t.weather_codes.collect()}
     placeholders = lookup.where(~F.col("weather_code_id").isin(list(seeded))).collect()
     assert all(r["description"].startswith("WMO code ") for r in placeholders)
+
+
+def test_wide_matrix_matches_long_form(spark, view):
+    m, _ = view
+    long = dashboard.risk_matrix(m.risk_view)
+    names = sorted({r["cargo_name"] for r in long.select("cargo_name").distinct().collect()})
+    wide = {r["warehouse_name"]: r for r in dashboard.risk_matrix_wide(long, names).collect()}
+    for r in long.collect():
+        assert wide[r["warehouse_name"]][r["cargo_name"]] == r["risk_score"]
