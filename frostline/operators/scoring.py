@@ -26,7 +26,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     tasks whatever the input's file layout.  The count is explicit, so adaptive
     execution keeps it instead of coalescing the small input into one task.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions", ""))
+    n = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
