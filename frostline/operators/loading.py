@@ -3,8 +3,8 @@
 A (site, date) is written once and never revised; a day counts as assessed as
 soon as it has any assessment, so a rerun finishes an interrupted load and a
 second run over the same input adds nothing.  New surrogate ids continue
-above the stored maximum in a fixed order, numbered without a single-task
-window (see ``ordering.number_rows``).
+above the stored maximum, dense and distinct, numbered without a sort or a
+single-task window (see ``ordering.number_rows``).
 """
 
 from __future__ import annotations
@@ -43,16 +43,20 @@ def skipped_forecast_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(known, DAY, "left_semi")
 
 
-def next_ids(rows: DataFrame, stored: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """Give rows ids above every stored id, increasing in ``order`` (which must be total)."""
+def next_ids(rows: DataFrame, stored: DataFrame, id_col: str, order: list[str] | None = None) -> DataFrame:
+    """Give rows distinct consecutive ids above every stored id.
+
+    With ``order`` (a total order) ids increase along it; without, each row
+    gets a distinct id without a global sort, which is all an append needs.
+    """
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).scalar()
-    numbered = number_rows(rows, [F.col(c).asc_nulls_first() for c in order], "_pos")
+    numbered = number_rows(rows, [F.col(c).asc_nulls_first() for c in order] if order else None, "_pos")
     return numbered.withColumn(id_col, (top + F.col("_pos")).cast("long")).drop("_pos")
 
 
 def with_forecast_ids(new_days: DataFrame, stored: DataFrame) -> DataFrame:
     rows = new_days.select(*[c for c in FORECAST_LAYOUT if c != "forecast_id"])
-    return next_ids(rows, stored, "forecast_id", ["forecast_date", "location_id"]).select(*FORECAST_LAYOUT)
+    return next_ids(rows, stored, "forecast_id").select(*FORECAST_LAYOUT)
 
 
 def unassessed_forecasts(forecasts: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -62,6 +66,4 @@ def unassessed_forecasts(forecasts: DataFrame, assessments: DataFrame) -> DataFr
 
 
 def with_risk_ids(graded: DataFrame, stored: DataFrame) -> DataFrame:
-    return next_ids(
-        graded, stored, "risk_id", ["forecast_date", "location_id", "warehouse_id", "cargo_type_id", "forecast_id"]
-    ).select(*ASSESSMENT_LAYOUT)
+    return next_ids(graded, stored, "risk_id").select(*ASSESSMENT_LAYOUT)

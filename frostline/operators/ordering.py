@@ -19,10 +19,16 @@ from frostline.sources.tables import shared_work_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: 1, 2, 3 ... following ``order``, which must be a total order."""
+def number_rows(df: DataFrame, order: list[Column] | None, name: str = "position") -> DataFrame:
+    """Add ``name``: 1, 2, 3 ... following ``order``, which must be a total order.
+
+    With ``order`` None the rows are numbered densely in whatever order they
+    already sit, which skips the range sort (sampling job and shuffle) when
+    only distinct consecutive numbers are needed, as for new surrogate ids.
+    """
     shared_work_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = df.orderBy(*order) if order else df
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     row = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
