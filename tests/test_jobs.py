@@ -173,3 +173,34 @@ def test_wide_matrix_matches_long_form(spark, view):
     wide = {r["warehouse_name"]: r for r in dashboard.risk_matrix_wide(long, names).collect()}
     for r in long.collect():
         assert wide[r["warehouse_name"]][r["cargo_name"]] == r["risk_score"]
+
+
+def test_partitioning_changes_nothing(spark, small):
+    def bag(n):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            summary = reporting.vw_warehouse_summary(spark, small)
+            graded = grading.build_assessments(spark, small)
+            return Counter(map(tuple, summary.collect())), Counter(map(tuple, graded.collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    assert bag(3) == bag(17)
+
+
+def test_level_counts_never_exceed_the_total(spark, view):
+    m, _ = view
+    over = m.kpis.where(
+        F.col("very_high_count") + F.col("high_count") + F.col("moderate_count") + F.col("low_count")
+        > F.col("total_assessments")
+    )
+    assert over.count() == 0
+    unknown = m.assessments.where(F.col("risk_level") == "Unknown").groupBy("forecast_id").count()
+    joined = m.kpis.join(m.daily.select("location_id", "forecast_date", "forecast_id"),
+                         ["location_id", "forecast_date"]).join(unknown, "forecast_id", "left")
+    mismatched = joined.where(
+        F.col("very_high_count") + F.col("high_count") + F.col("moderate_count") + F.col("low_count")
+        + F.coalesce(F.col("count"), F.lit(0)) != F.col("total_assessments")
+    )
+    assert mismatched.count() == 0
