@@ -1,0 +1 @@
+"""Cold-chain weather exposure grading and reporting on Apache Spark."""

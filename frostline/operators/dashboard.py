@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import risk
 from frostline.operators.ordering import number_rows
+from frostline.operators.scoring import shuffle_partitions
 from frostline.operators.views import LEVEL_COUNT_COLUMNS
 
 
@@ -180,7 +181,7 @@ def weather_strip(view: DataFrame, kpis: DataFrame, date_start=None, date_end=No
 
 # -- warehouse page --------------------------------------------------------
 
-def risk_matrix(view: DataFrame, warehouses=None, levels=None, buckets: int = 16) -> DataFrame:
+def risk_matrix(view: DataFrame, warehouses=None, levels=None, buckets: int | None = None) -> DataFrame:
     """Today's warehouse-name by cargo-name grid with each cell's first label and its score.
 
     The grid is every warehouse name crossed with every cargo name of today's
@@ -188,6 +189,7 @@ def risk_matrix(view: DataFrame, warehouses=None, levels=None, buckets: int = 16
     once per hash bucket of the warehouse names and met through an equi-join on
     the bucket; empty cells get an empty label and score 0.
     """
+    buckets = buckets or shuffle_partitions(view.sparkSession)
     rows = latest_day(filter_assessments(view, warehouses=warehouses, levels=levels))
     cells = rows.groupBy("warehouse_name", "cargo_name").agg(F.min_by("risk_level", "risk_id").alias("_level"))
     names = rows.select("warehouse_name").distinct().withColumn(

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from frostline.functions import risk
 
 DEFAULT_SALT = 8
-DEFAULT_GRID_BUCKETS = 16
+
+
+def shuffle_partitions(spark) -> int:
+    """The configured shuffle partition count, or the default parallelism when it is not a number."""
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -26,8 +31,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     tasks whatever the input's file layout.  The count is explicit, so adaptive
     execution keeps it instead of coalescing the small input into one task.
     """
-    setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions", ""))
-    n = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    n = shuffle_partitions(df.sparkSession)
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
@@ -66,14 +70,17 @@ def grade_columns(actual_temp: str, cargo_temp: str, actual_humidity: str, cargo
     ]
 
 
-def classify_exceedance(forecasts: DataFrame, cargo_now: DataFrame, buckets: int = DEFAULT_GRID_BUCKETS) -> DataFrame:
+def classify_exceedance(forecasts: DataFrame, cargo_now: DataFrame, buckets: int | None = None) -> DataFrame:
     """Grade every forecast day against every cargo type's temperature and humidity maxima.
 
     Cargo types are a small fixed dimension.  Each forecast day meets every cargo
     type exactly once through an equi-join on a bucket key: forecast days are
     hashed into ``buckets`` and the cargo rows are repeated once per bucket, so
     the grid is built by a hash join spread over many tasks, never a nested loop.
+    The bucket count follows the shuffle partitions, so even a sort-merge join
+    (should the cargo side outgrow a broadcast) keeps every task busy.
     """
+    buckets = buckets or shuffle_partitions(forecasts.sparkSession)
     days = spread(forecasts.select(
         "forecast_id",
         "temp_max_f",
