@@ -222,12 +222,13 @@ def risk_matrix_wide(matrix: DataFrame, cargo_names: Sequence[str]) -> DataFrame
     so the pivot needs no extra job to find them and its width is bounded by
     the caller; the long form from ``risk_matrix`` is the one that scales.
     """
-    return (
-        matrix.groupBy("warehouse_name")
-        .pivot("cargo_name", list(cargo_names))
-        .agg(F.first("risk_score"))
-        .fillna(0, subset=list(cargo_names))
-    )
+    names = list(cargo_names)
+    wide = matrix.groupBy("warehouse_name").pivot("cargo_name", names).agg(F.first("risk_score"))
+
+    def quoted(name: str) -> Column:
+        return F.col("`" + name.replace("`", "``") + "`")
+
+    return wide.select("warehouse_name", *[F.coalesce(quoted(n), F.lit(0)).alias(n) for n in names])
 
 
 def warehouse_risk_counts(view: DataFrame, summary: DataFrame, warehouses=None, levels=None) -> DataFrame:
