@@ -19,13 +19,12 @@ def normalize_forecast(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).forecast_rows
 
 
-def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_keep_first(spark: SparkSession, root: str, report: ingest.DedupeReport | None = None) -> DataFrame:
     """One forecast row per site and date, the first in landing order.
 
-    The dropped-row count is available from ``ingest.DedupeReport`` once the
-    result has been computed; it costs no extra pass.
+    Pass an ``ingest.DedupeReport`` to learn how many rows were dropped once
+    the result has been computed; the count rides on that job, no extra pass.
     """
-    report = ingest.DedupeReport()
     return ingest.dedupe_keep_first(Model(spark, root).forecast_rows, report)
 
 

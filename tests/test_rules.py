@@ -121,3 +121,12 @@ def test_number_rows_matches_a_single_window(spark):
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "id bigint")
     assert number_rows(df, [F.col("id")]).count() == 0
+
+
+def test_plan_level_dedupe_reports_dropped_rows_on_request(spark, data_dir):
+    from frostline.plans import feed
+
+    report = ingest.DedupeReport()
+    kept = feed.dedupe_keep_first(spark, f"{data_dir}/sf0.001", report).count()
+    rows = feed.normalize_forecast(spark, f"{data_dir}/sf0.001").count()
+    assert report.dropped == rows - kept
