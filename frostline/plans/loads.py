@@ -99,6 +99,19 @@ def append_assessments(
     return store.append("risk_assessments", loading.with_risk_ids(graded, stored), sort_by="forecast_date")
 
 
+def typed_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the landed responses and the keep-first batch, each computed once.
+
+    Both are checkpointed to the shared folder: the gate reports read the rows,
+    and the batch feeds the checks, the placeholder codes and the append.
+    """
+    rows = ingest.forecast_rows(responses).checkpoint()
+    batch = ingest.dedupe_keep_first(rows).select(
+        "location_id", "forecast_date", "seq", *ingest.FORECAST_COLUMNS
+    ).checkpoint()
+    return rows, batch
+
+
 @dataclass
 class RunSummary:
     run_status: str
@@ -116,8 +129,7 @@ def run_daily_load(store: TableStore, source: Tables) -> RunSummary:
     appends is finished by the next one.
     """
     responses = source.forecast_responses
-    rows = ingest.forecast_rows(responses)
-    batch = ingest.forecast_batch(responses).checkpoint()
+    rows, batch = typed_batch(responses)
     forecast_gate = quality.run_gate(quality.forecast_gate_report(responses, source.locations, rows))
     seed_gate = quality.run_gate(
         quality.source_gate_report(source.warehouses, source.cargo_types, source.warehouse_cargo, batch)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from frostline.operators import ingest, quality
+from frostline.operators import quality
 from frostline.plans import loads
 from frostline.sources import schemas
 from frostline.sources.tables import TableStore
@@ -58,10 +58,8 @@ class ForecastFeed:
 
     def land(self, responses: DataFrame, batch_id: int) -> DataFrame:
         """Steps 1-4: typed batch, report, placeholder codes and new forecast days."""
-        rows = ingest.forecast_rows(responses)
+        rows, batch = loads.typed_batch(responses)
         self.write_report(quality.forecast_gate_report(responses, self.locations, rows), batch_id)
-        batch = ingest.dedupe_keep_first(rows).select("location_id", "forecast_date", "seq",
-                                                      *ingest.FORECAST_COLUMNS).checkpoint()
         loads.add_placeholder_codes(self.store, batch)
         written, _, _ = loads.append_forecasts(self.store, batch)
         return written
