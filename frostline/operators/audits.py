@@ -271,3 +271,36 @@ def threshold_headroom(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFr
         F.min("_temp").cast("decimal(6,2)").alias("min_temp_headroom"),
         F.min("_hum").cast("decimal(6,2)").alias("min_humidity_headroom"),
     )
+
+
+def site_forecast_coverage(
+    forecasts: DataFrame, assessments: DataFrame, pairs: DataFrame, salt: int = scoring.DEFAULT_SALT
+) -> DataFrame:
+    """Per site: how much of its stored span has a forecast, and how many stored days are fully graded.
+
+    A day is fully graded when its assessments cover every pair the current
+    bridge expects at the site (the partial-day audit's missing pairs are 0).
+    """
+    stored = forecasts.select(*DAY).distinct()
+    spans = stored.groupBy("location_id").agg(
+        F.min("forecast_date").alias("_lo"), F.max("forecast_date").alias("_hi"),
+        F.count(F.lit(1)).alias("stored_days"),
+    )
+    assessed = assessments.select(*DAY).distinct().join(stored, DAY, "left_semi")
+    incomplete = partial_day_audit(forecasts, assessments, pairs, salt).where(F.col("missing_pairs") > 0)
+    per_site = assessed.join(incomplete.select(*DAY).withColumn("_gap", F.lit(True)), DAY, "left").groupBy(
+        "location_id"
+    ).agg(
+        F.count(F.lit(1)).alias("assessed_days"),
+        F.count_if(F.col("_gap").isNull()).alias("complete_days"),
+    )
+    span_days = F.datediff("_hi", "_lo") + 1
+    return spans.join(per_site, "location_id", "left").select(
+        "location_id",
+        span_days.cast("long").alias("span_days"),
+        F.col("stored_days").cast("long").alias("stored_days"),
+        F.coalesce("assessed_days", F.lit(0)).cast("long").alias("assessed_days"),
+        F.coalesce("complete_days", F.lit(0)).cast("long").alias("complete_days"),
+        (F.col("stored_days") / span_days).cast("double").alias("forecast_coverage"),
+        (F.coalesce("complete_days", F.lit(0)) / F.col("stored_days")).cast("double").alias("grade_coverage"),
+    )

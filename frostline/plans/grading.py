@@ -67,3 +67,9 @@ def threshold_headroom(spark: SparkSession, root: str) -> DataFrame:
     """Per cargo type and day, the smallest margin between forecast and limit across its sites."""
     m = Model(spark, root)
     return audits.threshold_headroom(m.forecasts, m.pairs, m.cargo_now)
+
+
+def site_forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the share of its stored span with a forecast and the share of stored days fully graded."""
+    m = Model(spark, root)
+    return audits.site_forecast_coverage(m.forecasts, m.assessments, m.pairs)
