@@ -357,6 +357,8 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
     )
     if page is None:
         return number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
+    if page < 0:
+        raise ValueError(f"page numbers start at 0, got {page}")
     first = PAGE_SIZE * page + 1
     top = rows.orderBy(*severity_order()).limit(PAGE_SIZE * (page + 1))
     # At most one page per page index, so this window sees a bounded number of rows.

@@ -106,3 +106,10 @@ def test_wide_matrix_handles_names_with_dots(spark):
                                  "warehouse_name string, cargo_name string, risk_level string, risk_score int")
     wide = {r["warehouse_name"]: r.asDict() for r in dashboard.risk_matrix_wide(long, ["Serum v1.2", "Greens"]).collect()}
     assert wide["W1"]["Serum v1.2"] == 3 and wide["W1"]["Greens"] == 0 and wide["W2"]["Greens"] == 1
+
+
+def test_negative_page_is_rejected(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        dashboard.assessment_detail(spark.createDataFrame([], VIEW), page=-1)
