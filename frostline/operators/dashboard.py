@@ -352,13 +352,13 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
     ``15 * (page + 1)`` rows per task and merges them, and only those rows are
     numbered, so a page costs one pass over the data and no full sort.
     """
+    if page is not None and page < 0:
+        raise ValueError(f"page numbers start at 0, got {page}")
     rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels).select(
         *[c for c in DETAIL_COLUMNS if c != "position"]
     )
     if page is None:
         return number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
-    if page < 0:
-        raise ValueError(f"page numbers start at 0, got {page}")
     first = PAGE_SIZE * page + 1
     top = rows.orderBy(*severity_order()).limit(PAGE_SIZE * (page + 1))
     # At most one page per page index, so this window sees a bounded number of rows.
