@@ -47,25 +47,21 @@ def splitter(limit: int = 0x10000) -> re.Pattern:
 _BREAK = re.compile(r"(?<=[^\s]) (?=[^\s])")
 
 
-def split_text(text: str) -> Iterator[list[str]]:
-    """The pieces of a text, in lists of bounded size.
-
-    A long text is cut before single spaces between words, where a piece always begins.
-    """
+def segments(text: str) -> Iterator[str]:
+    """A text in parts of bounded size, cut before single spaces between words."""
     start = 0
     while start < len(text):
         found = _BREAK.search(text, start + SEGMENT) if len(text) - start > SEGMENT else None
         end = found.start() if found else len(text)
-        part = text[start:end]
-        plain = part.isascii() or 2 * len(part) == len(part.encode("utf-16-le"))
-        yield splitter().findall(part) if plain else regex.findall(SPLIT, part)
+        yield text[start:end]
         start = end
 
 
-def read_ranks(path: str) -> bytes:
-    """The content of a rank file (``base64-token rank`` lines); ``path`` is read by the driver only."""
-    with open(path, "rb") as file:
-        return file.read()
+def split_text(text: str) -> Iterator[list[str]]:
+    """The pieces of a text, in lists of bounded size; one always begins where segments are cut."""
+    for part in segments(text):
+        plain = part.isascii() or 2 * len(part) == len(part.encode("utf-16-le"))
+        yield splitter().findall(part) if plain else regex.findall(SPLIT, part)
 
 
 class Codec:

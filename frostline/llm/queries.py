@@ -7,13 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import byte_bpe, exact_dedup, language_id, line_dedup, secret_scan
+from frostline.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    quality_ranking,
+    quality_rules,
+    secret_scan,
+)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_file(path: str) -> bytes:
+    """The content of a vocabulary file; only the driver reads it."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document, which identical text stays and how many rows share it."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents")).withColumnRenamed("digest", "text_sha256")
@@ -51,7 +66,7 @@ def languages_by_compression(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode each document with the multilingual byte-level vocabulary and decode it again."""
-    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
     digests = encoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
@@ -59,3 +74,26 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.decode_documents(digests, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics, token measures and verdict of each document."""
+    model = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return quality_rules.judge_quality(read_table(spark, root, "documents"), model)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, root, "documents")
+    ranking = quality_ranking.learn_ranking(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = quality_ranking.score_quality(docs, ranking)
+    predicted = (F.col("score") >= quality_ranking.CUT).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut and packed into sequences of 1024 tokens beside its lexical neighbours."""
+    tokenizer = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode()
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
