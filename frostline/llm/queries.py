@@ -12,6 +12,7 @@ from frostline.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    near_dedup,
     packing,
     quality_ranking,
     quality_rules,
@@ -97,3 +98,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode()
     pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, the group of texts that share 80 percent of their two-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), size=2, percent=80)
