@@ -6,8 +6,8 @@
    pair's signatures are compared a batch at a time; it is dropped as soon as the posterior chance
    that the similarity reaches the threshold falls below ``MISS``.  Survivors are checked on their
    full shingle sets.
-4. Linked classes merge.  Buckets that still hold several groups get other leaders, and at last every
-   pair of classes in different groups is compared.  Pairs within a group never are.
+4. Linked classes merge.  Buckets that still hold several groups get another leader, and at last the
+   signatures of all their classes in different groups are compared, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -27,11 +27,17 @@ from frostline.llm.storage import stored
 #: Bands of a signature and hashes in each: a pair at 0.8 shares no band with a chance of 1e-7.
 BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
+#: A bucket's number holds the band above this many bits of the band's hash.
+BAND_SHIFT = 57
 #: Hashes compared at a time, and the chance at which a similar pair may be dropped after each batch.
 BATCH = 40
 MISS = 1e-6
 #: Rounds in which each bucket has one leader, before all remaining pairs are compared.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+#: Shingles that a task remembers, about 32 MB.
+REMEMBERED = 1 << 22
+#: Classes of a bucket that a task compares with as many others at a time.
+TILE = 1024
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, (2, HASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
@@ -126,6 +132,7 @@ def buckets(sketches: DataFrame) -> DataFrame:
             keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), table.shape[:2])
             for i in range(ROWS):
                 keys = _mix(keys * _M2 + table[:, :, i])
+            keys = (keys >> np.uint64(64 - BAND_SHIFT)) | (np.arange(BANDS, dtype=np.uint64) << np.uint64(BAND_SHIFT))
             columns = keys.reshape(-1).view(np.int64), *(np.repeat(batch[c].to_numpy(), BANDS) for c in ("doc_id", "n_shingles"))
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["bucket", "doc_id", "n_shingles"])
 
@@ -134,27 +141,42 @@ def buckets(sketches: DataFrame) -> DataFrame:
     return members.join(shared, "bucket")
 
 
+class Texts:
+    """Exact comparison of packed texts; the shingles of recent documents are remembered."""
+
+    def __init__(self, size: int, percent: int):
+        self.percent, self.recent = percent, {}
+        self.unpack, self.size = zstandard.ZstdDecompressor().decompress, size
+        self.held = 0
+
+    def shingles(self, doc_id, words: pa.Scalar) -> np.ndarray:
+        if (found := self.recent.get(doc_id)) is None:
+            if self.held > REMEMBERED:
+                self.recent, self.held = {}, 0
+            found = self.recent[doc_id] = shingles(self.unpack(words.as_py()), self.size)
+            self.held += len(found)
+        return found
+
+    def similar(self, a, words_a: pa.Scalar, b, words_b: pa.Scalar) -> bool:
+        left, right = self.shingles(a, words_a), self.shingles(b, words_b)
+        places = np.searchsorted(left, right)
+        common = np.count_nonzero(left[np.minimum(places, len(left) - 1)] == right)
+        return 100 * common >= self.percent * (len(left) + len(right) - common)
+
+
 def verified(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have ``percent`` percent of their union in common."""
     least = least_matches(percent / 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        last = (None, None)
+        texts = Texts(size, percent)
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
             left, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
             for n, needed in least.items():
                 matches[left] += (a[left, n - BATCH : n] == b[left, n - BATCH : n]).sum(1)
                 left = left[matches[left] >= needed]
-            linked = []
-            for i in left.tolist():
-                if last[0] != (key := batch["a"][i].as_py()):
-                    last = key, shingles(unpack(batch["words_a"][i].as_py()), size)
-                other = shingles(unpack(batch["words_b"][i].as_py()), size)
-                common = len(np.intersect1d(last[1], other, assume_unique=True))
-                if 100 * common >= percent * (len(last[1]) + len(other) - common):
-                    linked.append(i)
+            linked = [i for i in left.tolist() if texts.similar(*(batch[c][i] for c in ("a", "words_a", "b", "words_b")))]
             yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("words").alias(f"words_{name}"))
@@ -183,21 +205,81 @@ def connected(links: DataFrame) -> DataFrame:
         edges = smaller.union(lowest).distinct().checkpoint()
 
 
-def _pairs_with_leaders(members: DataFrame, seed: int) -> DataFrame:
-    """Each bucket's members paired with its leader where they are in different groups."""
+def _pairs_with_leaders(members: DataFrame, seed: int, percent: int) -> DataFrame:
+    """Each bucket's classes paired with its leader (a, b), if in different groups and alike in size."""
     order = F.xxhash64("doc_id", F.lit(seed)) if seed else F.col("doc_id")
     leaders = (
         members.groupBy("bucket")
         .agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "n_shingles")).alias("leader"))
         .select("bucket", F.col("leader.doc_id").alias("a"), F.col("leader.group").alias("group_a"), F.col("leader.n_shingles").alias("n_a"))
     )
-    return members.join(leaders, "bucket").select("a", "group_a", "n_a", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"))
+    alike = 100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")
+    return (
+        members.join(leaders, "bucket")
+        .where((F.col("group") != F.col("group_a")) & alike)
+        .select("a", F.col("doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def remaining_links(members: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links (a, b) between classes that share a bucket but are in different groups.
+
+    A bucket's classes are dealt into tiles of about ``TILE``; a task compares two tiles at a time, so
+    that neither a large bucket nor its pairs are ever gathered.  Of the buckets that a pair shares,
+    the one with the first band checks it.
+    """
+    least = least_matches(percent / 100)
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+    dealt = (
+        members.join(sizes, "bucket")
+        .select("bucket", "doc_id", "group", "n_shingles", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .join(sketches.select("doc_id", "signature", "words"), "doc_id")
+        .drop("other")
+    )
+
+    def compare(rows: pa.Table, texts: Texts) -> Iterator[tuple[int, int]]:
+        doc, group, n_shingles, tile = (rows[c].to_numpy() for c in ("doc_id", "group", "n_shingles", "tile"))
+        table = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        bands, band = table.reshape(-1, BANDS, ROWS), rows["bucket"][0].as_py() >> BAND_SHIFT
+        one_tile = rows["low"][0].as_py() == rows["high"][0].as_py()
+        for i in range(len(doc)):
+            alike = 100 * np.minimum(n_shingles, n_shingles[i]) >= percent * np.maximum(n_shingles, n_shingles[i])
+            alike &= (group != group[i]) & (doc > doc[i])
+            left = np.flatnonzero(alike if one_tile else alike & (tile != tile[i]))
+            matches = np.zeros(len(doc), np.int64)
+            for n, needed in least.items():
+                matches[left] += (table[left, n - BATCH : n] == table[i, n - BATCH : n]).sum(1)
+                left = left[matches[left] >= needed]
+            if len(left):
+                for j in left[(bands[left] == bands[i]).all(2).argmax(1) == band].tolist():
+                    if texts.similar(doc[i], rows["words"][i], doc[j], rows["words"][j]):
+                        yield doc[i], doc[j]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = Texts(size, percent)
 
+        def found(rows: pa.Table) -> pa.RecordBatch:
+            pairs = np.array(list(compare(rows, texts)), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([table[c].to_numpy().astype(np.int64) for c in ("bucket", "low", "high")])
+            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist()]
+            for start, end in zip(starts, starts[1:], strict=False):
+                yield found(table.slice(start, end - start))
+            rest = table.slice(starts[-1])
+        if rest is not None and len(rest):
+            yield found(rest)
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket in different groups."""
-    side = lambda name: members.select("bucket", F.col("doc_id").alias(name), F.col("group").alias(f"group_{name}"), F.col("n_shingles").alias(f"n_{name}"))
-    return side("a").join(side("b"), "bucket").where("a < b")
+    place = ["bucket", "low", "high"]
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, *place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -221,9 +303,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         if groups is not None:
             open_ = members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("bucket")
             members = stored(members.join(open_, "bucket", "left_semi"), "open-buckets")
-        pairs = _pairs_with_leaders(members, turn) if turn < LEADER_ROUNDS else _remaining_pairs(members)
-        near = pairs.where(f"group_a <> group_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        links = verified(near.select("a", "b").distinct(), wanted, size, percent)
+        if turn < LEADER_ROUNDS:
+            links = verified(_pairs_with_leaders(members, turn, percent), wanted, size, percent)
+        else:
+            links = remaining_links(members, wanted, size, percent)
         if groups is None:
             groups = wanted.select("doc_id", F.col("doc_id").alias("group"))
         names = groups.withColumnRenamed("group", "root")
