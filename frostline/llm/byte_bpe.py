@@ -64,11 +64,16 @@ def split_text(text: str) -> Iterator[list[str]]:
         yield splitter().findall(part) if plain else regex.findall(SPLIT, part)
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Tokens and their ids from the content of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
 class Codec:
     """Encodes and decodes with one vocabulary, given as the content of its rank file."""
 
     def __init__(self, content: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self.ranks = read_ranks(content)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         words = list(self.ranks)
         keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -7,16 +7,16 @@ the window.  Token frequencies for the weights are counted over the whole corpus
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.byte_bpe import segments
+from frostline.llm.byte_bpe import SPLIT, read_ranks, segments
 from frostline.llm.storage import stored
 
 WINDOW = 1024
@@ -27,23 +27,20 @@ QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
 
 
-def tokenise(docs: DataFrame, tokenizer: str, end: int = 0) -> DataFrame:
+def tokenise(docs: DataFrame, ranks: bytes, end: int = 0) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers), each document closed by ``end``.
 
-    ``tokenizer`` is the content of a tokenizer file.  Special tokens count as ordinary text.
+    ``ranks`` is the content of a byte-level BPE rank file.  Special tokens count as ordinary text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # a vocabulary file, a few MB
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, under 1 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(shared.value)
-        model.encode_special_tokens = True
+        encode = tiktoken.Encoding(
+            "packing", pat_str=SPLIT, mergeable_ranks=read_ranks(shared.value), special_tokens={}
+        ).encode_ordinary
 
         def ids(text: str) -> bytes:
-            parts = [model.encode(part, add_special_tokens=False).ids for part in segments(text)]
-            return b"".join(np.array(part, "<u4").tobytes() for part in [*parts, [end]])
+            return b"".join(np.array(part, "<u4").tobytes() for part in [*map(encode, segments(text)), [end]])
 
         for batch in batches:
             values = pa.array([ids(t.as_py() or "") for t in batch["text"]], pa.binary())
@@ -123,7 +120,7 @@ def fill_windows(docs: list[np.ndarray], rarity: np.ndarray, window: int) -> Ite
             doc = best if scores[best] > 0 else next_unused
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``window`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
@@ -133,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> Dat
     A null text counts as empty and gives its end token alone.  Repeated rows are packed as often as
     they occur; an empty table gives no pieces.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    tokens = stored(tokenise(docs, tokenizer), "token-ids")
+    tokens = stored(tokenise(docs, ranks), "token-ids")
     found = token_documents(tokens)
     total = np.zeros(max(found, default=0) + 1)
     total[list(found)] = list(found.values())

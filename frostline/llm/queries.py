@@ -95,8 +95,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut and packed into sequences of 1024 tokens beside its lexical neighbours."""
-    tokenizer = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode()
-    pieces = packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
+    ranks = read_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), ranks)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
