@@ -48,7 +48,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1024 tokens beside similar ones."""
-    return packing.pack_documents(docs, _vocabulary("byte_bpe_50k.json").decode())
+    return packing.pack_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
