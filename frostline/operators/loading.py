@@ -38,11 +38,6 @@ def new_forecast_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(known, DAY, "left_anti")
 
 
-def skipped_forecast_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    known = within_batch_dates(stored, batch).select(*DAY).distinct()
-    return batch.join(known, DAY, "left_semi")
-
-
 def next_ids(rows: DataFrame, stored: DataFrame, id_col: str, order: list[str] | None = None) -> DataFrame:
     """Give rows distinct consecutive ids above every stored id.
 

@@ -280,11 +280,11 @@ def range_violation_rows(rows: DataFrame) -> DataFrame:
 
 # -- gates -----------------------------------------------------------------
 
-def forecast_gate_report(responses: DataFrame, locations: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every forecast-stage check (V6 first, from the schema), as one report."""
+def forecast_gate_report(responses: DataFrame, locations: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Every forecast-stage check, as one report; ``columns`` are those of the landed files themselves."""
     spark = responses.sparkSession
     return union_reports([
-        check_columns(spark, responses.columns),
+        check_columns(spark, columns),
         check_response_present(responses, locations),
         forecast_row_report(rows),
     ])

@@ -52,11 +52,9 @@ def action_texts(stored_assessments: DataFrame) -> DataFrame:
         .groupBy("risk_level")
         .agg(F.min("recommended_action").alias("stored_action"))
     )
-    defaults = stored_assessments.sparkSession.createDataFrame(
-        list(risk.DEFAULT_ACTIONS.items()), "risk_level string, default_action string"
-    )
-    return defaults.join(stored, "risk_level", "left").select(
-        "risk_level", F.coalesce("stored_action", "default_action").alias("recommended_action")
+    levels = stored_assessments.sparkSession.createDataFrame([(level,) for level in risk.LEVELS], "risk_level string")
+    return levels.join(stored, "risk_level", "left").select(
+        "risk_level", F.coalesce("stored_action", F.lit(risk.NO_ADVICE)).alias("recommended_action")
     )
 
 

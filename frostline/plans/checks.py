@@ -46,7 +46,7 @@ def check_humidity_range(spark: SparkSession, root: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
     """V6: landed columns against the expected layout."""
-    return quality.check_columns(spark, Model(spark, root).responses.columns)
+    return quality.check_columns(spark, Model(spark, root).tables.columns(quality.RESPONSES))
 
 
 def check_horizon(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def duplicate_seed_keys(spark: SparkSession, root: str) -> DataFrame:
 def forecast_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Every forecast-stage check on the landed responses, as one report."""
     m = Model(spark, root)
-    return quality.forecast_gate_report(m.responses, m.tables.locations, m.forecast_rows)
+    return quality.forecast_gate_report(m.responses, m.tables.locations, m.forecast_rows, m.tables.columns(quality.RESPONSES))
 
 
 def source_quality_gate(spark: SparkSession, root: str) -> DataFrame:

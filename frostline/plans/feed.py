@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.operators import audits, ingest
 from frostline.plans.model import Model
+from frostline.sources.tables import shared_work_dir
+
+log = logging.getLogger(__name__)
 
 
 def expand_daily_series(spark: SparkSession, root: str) -> DataFrame:
@@ -19,29 +24,36 @@ def normalize_forecast(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).forecast_rows
 
 
-def dedupe_keep_first(spark: SparkSession, root: str, report: ingest.DedupeReport | None = None) -> DataFrame:
-    """One forecast row per site and date, the first in landing order.
+def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast row per site and date, the first in landing order; logs how many rows were dropped.
 
-    Pass an ``ingest.DedupeReport`` to learn how many rows were dropped once
-    the result has been computed; the count rides on that job, no extra pass.
+    The result is computed once, into a checkpoint; the counts ride on that job.
     """
-    return ingest.dedupe_keep_first(Model(spark, root).forecast_rows, report)
+    shared_work_dir(spark)
+    report = ingest.DedupeReport()
+    kept = ingest.dedupe_keep_first(Model(spark, root).forecast_rows, report).checkpoint()
+    log.info("forecast rows: %d dropped for an earlier one of the same site and date", report.dropped)
+    return kept
 
 
 def resolve_location(spark: SparkSession, root: str) -> DataFrame:
     """The stored site id for each (city, state) named in the landed responses.
 
     Matching is exact; the lowest matching current site id wins and ``matches``
-    counts the candidates.  An unmatched pair has a null id, a critical finding.
+    counts the candidates.  An unmatched pair has a null id and is logged as a critical finding.
     """
+    shared_work_dir(spark)
     m = Model(spark, root)
     named = m.responses.select("city", "state").distinct()
     sites = m.locations_now.select(F.col("city").alias("_city"), F.col("state").alias("_state"), "location_id")
     found = named.join(sites, (F.col("city") == F.col("_city")) & (F.col("state") == F.col("_state")), "left")
-    return found.groupBy("city", "state").agg(
+    resolved = found.groupBy("city", "state").agg(
         F.min("location_id").alias("location_id"),
         F.count("location_id").cast("long").alias("matches"),
-    )
+    ).checkpoint()
+    if unmatched := resolved.where("matches = 0").count():
+        log.critical("places: %d named in the feed match no stored site", unmatched)
+    return resolved
 
 
 def forecast_revision_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ return the rows they wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from pyspark.sql import types as T
 
 from frostline.operators import ingest, loading, quality, scoring, seeds
 from frostline.sources import schemas
-from frostline.sources.tables import Tables, TableStore, list_dirs
+from frostline.sources.tables import Tables, TableStore
+
+log = logging.getLogger(__name__)
 
 DIMENSIONS = ["locations", "weather_codes", "cargo_types", "warehouses"]
 SNAPSHOT = "forecast_snapshot"
@@ -64,6 +67,7 @@ def append_forecasts(store: TableStore, batch: DataFrame) -> tuple[DataFrame, in
     written = store.append("daily_forecasts", new, sort_by="forecast_date")
     inserted = written.count()
     skipped = batch.count() - inserted
+    log.info("forecast days: %d inserted, %d already stored and skipped", inserted, skipped)
     return written, inserted, skipped
 
 
@@ -81,7 +85,7 @@ def advice_texts(store: TableStore) -> DataFrame:
     with) and read back afterwards, so daily runs and stream micro-batches do
     not rescan the whole assessment history for five strings.
     """
-    if list_dirs(store.spark, f"{store.root}/{ADVICE}"):
+    if store.replaced(ADVICE):
         return store.read(ADVICE, ADVICE_TYPE)
     return store.replace(ADVICE, scoring.action_texts(store.read("risk_assessments")))
 
@@ -130,7 +134,9 @@ def run_daily_load(store: TableStore, source: Tables) -> RunSummary:
     """
     responses = source.forecast_responses
     rows, batch = typed_batch(responses)
-    forecast_gate = quality.run_gate(quality.forecast_gate_report(responses, source.locations, rows))
+    forecast_gate = quality.run_gate(
+        quality.forecast_gate_report(responses, source.locations, rows, source.columns(quality.RESPONSES))
+    )
     seed_gate = quality.run_gate(
         quality.source_gate_report(source.warehouses, source.cargo_types, source.warehouse_cargo, batch)
     )
@@ -253,10 +259,3 @@ def daily_load_run(spark: SparkSession, root: str) -> DataFrame:
         "run_status string, critical_findings bigint, warnings bigint, new_forecasts bigint, new_assessments bigint",
     )
 
-
-def dedupe_dropped(spark: SparkSession, root: str) -> int:
-    """How many typed forecast rows the keep-first rule drops (reported, not a table)."""
-    report = ingest.DedupeReport()
-    kept = ingest.dedupe_keep_first(ingest.forecast_rows(Tables(spark, root).forecast_responses), report)
-    kept.agg(F.count(F.lit(1))).collect()
-    return report.dropped

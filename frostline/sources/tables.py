@@ -11,9 +11,10 @@ Store layout, per table::
     <store>/<table>/g-<stamp>/delta/<token>/   appended rows, one folder per write
 
 The newest generation whose ``base`` finished (``_SUCCESS``) is current; before
-any replacement the source file is the base.  Appends add a new folder, so a
-failed write leaves only hidden ``_temporary`` files behind and readers never
-see half a write.  Nothing is ever deleted.
+any replacement the source file is the base.  Appends add a new folder, and
+readers take only folders that hold ``_SUCCESS``, so a write that stopped
+part-way, even while its files were being committed, is never seen.  Nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostline.sources import schemas
@@ -44,6 +44,10 @@ class Tables:
         self.spark = spark
         self.root = root
 
+    def columns(self, name: str) -> list[str]:
+        """The columns that the table's own files hold, whatever its declared schema says."""
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet").columns
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -116,6 +120,10 @@ class TableStore:
                 return gen
         return _INITIAL
 
+    def replaced(self, name: str) -> bool:
+        """Whether a full version of the table has been written and finished."""
+        return self._generation(name) != _INITIAL
+
     def _schema(self, name: str, schema: T.StructType | None) -> T.StructType:
         if schema is not None:
             return schema
@@ -136,10 +144,12 @@ class TableStore:
         else:
             parts.append(self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{gen}/base"))
         delta = f"{self.root}/{name}/{gen}/delta"
-        if list_dirs(self.spark, delta):
-            parts.append(
-                self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(delta)
-            )
+        finished = [
+            f"{delta}/{write}" for write in list_dirs(self.spark, delta)
+            if path_exists(self.spark, f"{delta}/{write}/_SUCCESS")
+        ]
+        if finished:
+            parts.append(self.spark.read.schema(schema).parquet(*finished))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -172,10 +182,3 @@ class TableStore:
         else:
             writer.format(fmt).save(target)
         return target
-
-    def read_snapshot(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("header", "true").csv(f"{self.root}/snapshots/{name}")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

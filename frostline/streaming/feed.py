@@ -19,7 +19,6 @@ used, since a late but unseen day must still be accepted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from frostline.operators import quality
@@ -34,7 +33,8 @@ class ForecastFeed:
     """The per-micro-batch load of the forecast stream against one store.
 
     ``warehouses_now``, ``cargo_now`` and ``bridge`` are the current dimension
-    rows used for grading; ``locations`` names the requested sites.
+    rows used for grading; ``locations`` names the requested sites and ``columns`` those
+    that the landed files hold.
     """
 
     def __init__(
@@ -44,12 +44,14 @@ class ForecastFeed:
         warehouses_now: DataFrame,
         cargo_now: DataFrame,
         bridge: DataFrame,
+        columns: list[str],
     ):
         self.store = store
         self.locations = locations
         self.warehouses_now = warehouses_now
         self.cargo_now = cargo_now
         self.bridge = bridge
+        self.columns = columns
 
     def write_report(self, report: DataFrame, batch_id: int) -> None:
         """The batch's check report, overwritten on replay so each batch has exactly one."""
@@ -59,7 +61,7 @@ class ForecastFeed:
     def land(self, responses: DataFrame, batch_id: int) -> DataFrame:
         """Steps 1-4: typed batch, report, placeholder codes and new forecast days."""
         rows, batch = loads.typed_batch(responses)
-        self.write_report(quality.forecast_gate_report(responses, self.locations, rows), batch_id)
+        self.write_report(quality.forecast_gate_report(responses, self.locations, rows, self.columns), batch_id)
         loads.add_placeholder_codes(self.store, batch)
         written, _, _ = loads.append_forecasts(self.store, batch)
         return written
@@ -116,6 +118,7 @@ def feed_for_source(store: TableStore, source) -> ForecastFeed:
         seeds.current_warehouses(source.warehouses),
         seeds.current_cargo(source.cargo_types),
         source.warehouse_cargo,
+        source.columns(quality.RESPONSES),
     )
 
 
@@ -132,8 +135,8 @@ def forecast_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the forecast stream over the landed responses of ``root`` until drained.
 
     Returns the forecast days it appended.  The landed table is read as the
-    stream's source folder, so a folder of many landed files streams in
-    several micro-batches.
+    stream's source folder.  All files that have landed form one micro-batch, so
+    that the order of landing is that of ``seq``, whatever times the files have.
     """
     from frostline.sources.tables import Tables
 
@@ -142,11 +145,7 @@ def forecast_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     feed = feed_for_source(store, source)
     # A glob naming just the landed table: the stream source then takes the
     # folder as its base path instead of the file itself.
-    query = start(feed, f"{root}/forecast_responses.parque[t]", f"{store.root}/_stream_checkpoint",
-                  files_per_batch=1, base_path=root)
+    query = start(feed, f"{root}/forecast_responses.parque[t]", f"{store.root}/_stream_checkpoint", base_path=root)
     query.awaitTermination()
     return appended_forecasts(store).select(*[f.name for f in schemas.DAILY_FORECASTS.fields])
 
-
-def latest_reports(feed: ForecastFeed) -> DataFrame:
-    return feed.reports().where(F.col("violations") > 0)
