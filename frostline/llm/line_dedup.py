@@ -157,20 +157,20 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, lines.count() // SHARD_LINES + 1)
     index = stored(line_index(lines, shards), "line-index")
-    drops = lines_to_drop(docs, index, shards, min_chars).withColumnRenamed("doc_id", "__doc_id")
+    drops = lines_to_drop(docs, index, shards, min_chars).toDF("__doc_id", "__drop")
     joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left").drop("__doc_id")
-    schema = joined.drop("drop").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
+    schema = joined.drop("__drop").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, drop in zip(batch["text"], batch["drop"], strict=True):
+            for text, drop in zip(batch["text"], batch["__drop"], strict=True):
                 text = text.as_py()
                 n_lines.append((text or "").count("\n") + 1)
                 drop = set(drop.as_py() or ())
                 n_dropped.append(len(drop))
                 texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop) if drop else text)
-            out = {c: batch[c] for c in batch.schema.names if c != "drop"}
+            out = {c: batch[c] for c in batch.schema.names if c != "__drop"}
             out |= {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
             yield pa.RecordBatch.from_arrays([out[f.name] for f in schema], schema.names)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.sources.tables import shared_work_dir
+
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
@@ -115,6 +117,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
     A null or empty text has no secrets.  Each ``doc_id`` gives one row; its rows are expected to be
     unique.  An empty table gives an empty result; other columns are ignored.
     """
+    shared_work_dir(docs.sparkSession)
     value = F.col("value")
     located = located_matches(docs).where(
         (F.col("kind") != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= MIN_ASSIGNED)
