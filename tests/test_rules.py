@@ -127,6 +127,6 @@ def test_plan_level_dedupe_reports_dropped_rows_on_request(spark, data_dir):
     from frostline.plans import feed
 
     report = ingest.DedupeReport()
-    kept = feed.dedupe_keep_first(spark, f"{data_dir}/sf0.001", report).count()
+    kept = ingest.dedupe_keep_first(feed.normalize_forecast(spark, f"{data_dir}/sf0.001"), report).count()
     rows = feed.normalize_forecast(spark, f"{data_dir}/sf0.001").count()
     assert report.dropped == rows - kept
