@@ -151,23 +151,27 @@ def describe_spans(spans: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, rate: float = 0.001, mark: str = "<secret>") -> DataFrame:
-    """The documents with every secret replaced by ``mark``; other columns and texts are unchanged."""
+    """The documents with every secret replaced by ``mark``; other columns and texts are unchanged.
+
+    Each text is shuffled once, to meet its spans, and taken apart into characters only after that.
+    """
     found = find_secrets(docs, rate).where(F.size("spans") > 0)
     ends = F.transform("spans", lambda s: s.end)
     # A span inside an earlier one is covered by it.
     outer = F.filter("spans", lambda s, i: (i == 0) | (F.array_max(F.slice(ends, 1, F.greatest(i, F.lit(1)))) <= s.start))
+    spans = found.select(F.col("doc_id").alias("__doc"), outer.alias("__spans"))
     pieces = F.transform(
-        F.sequence(F.lit(0), F.size("spans")),
+        F.sequence(F.lit(0), F.size("__spans")),
         lambda i: F.slice(
-            "chars",
-            F.coalesce(F.get("spans.end", i - 1), F.lit(0)) + 1,
-            F.coalesce(F.get("spans.start", i), F.size("chars")) - F.coalesce(F.get("spans.end", i - 1), F.lit(0)),
+            "__chars",
+            F.coalesce(F.get("__spans.end", i - 1), F.lit(0)) + 1,
+            F.coalesce(F.get("__spans.start", i), F.size("__chars")) - F.coalesce(F.get("__spans.end", i - 1), F.lit(0)),
         ),
     )
-    redacted = (
-        docs.select("doc_id", F.split("text", "").alias("chars"))
-        .join(found.select("doc_id", outer.alias("spans")), "doc_id")
-        .select("doc_id", F.array_join(F.transform(pieces, lambda p: F.array_join(p, "")), mark).alias("__redacted"))
+    redacted = F.array_join(F.transform(pieces, lambda p: F.array_join(p, "")), mark)
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(redacted).alias("text")
+    return (
+        docs.join(spans, F.col("doc_id") == F.col("__doc"), "left")
+        .withColumn("__chars", F.when(F.col("__spans").isNotNull(), F.split("text", "")))
+        .select(*(text if c == "text" else docs[c] for c in docs.columns))
     )
-    text = F.coalesce("__redacted", "text").alias("text")
-    return docs.join(redacted, "doc_id", "left").select(*(text if c == "text" else docs[c] for c in docs.columns))
