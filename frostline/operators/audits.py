@@ -7,7 +7,7 @@ aggregates and equi-joins at the (site, date) grain.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
@@ -56,17 +56,21 @@ def forecast_revision_drift(rows: DataFrame) -> DataFrame:
     )
 
 
-def stored_forecast_staleness(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each stored day beside the most recently landed value for it, which the load never applies."""
-    latest = (
+def latest_values(rows: DataFrame) -> DataFrame:
+    """Per site and date the values that landed last, as ``_new_seq``, ``_new_temp_max_f`` and so on."""
+    return (
         first_step_per_response(rows)
         .groupBy(*DAY)
         .agg(F.max(F.struct("seq", *VALUES)).alias("_l"))
         .select(*DAY, *[F.col(f"_l.{c}").alias(f"_new_{c}") for c in ["seq", *VALUES]])
     )
+
+
+def stored_forecast_staleness(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each stored day beside the most recently landed value for it, which the load never applies."""
     temp = _diff(F.col("_new_temp_max_f"), F.col("temp_max_f"))
     hum = _diff(F.col("_new_humidity_avg_pct"), F.col("humidity_avg_pct"))
-    return stored.join(latest, DAY).select(
+    return stored.join(latest_values(rows), DAY).select(
         "forecast_id",
         *DAY,
         F.col("_new_seq").alias("latest_seq"),
@@ -170,9 +174,7 @@ def site_day_exposure(assessments: DataFrame) -> DataFrame:
     ).withColumn("worst_risk_level", risk.label("max_risk_score"))
 
 
-def partial_day_audit(
-    forecasts: DataFrame, assessments: DataFrame, pairs: DataFrame, salt: int = scoring.DEFAULT_SALT
-) -> DataFrame:
+def partial_day_audit(forecasts: DataFrame, assessments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Assessed site days whose graded pairs differ from the pairs the current bridge expects."""
     pair_key = ["warehouse_id", "cargo_type_id"]
     assessed = (
@@ -180,13 +182,8 @@ def partial_day_audit(
         .groupBy(*DAY, *pair_key)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    days = scoring.spread(assessed.select(*DAY).distinct())
-    expected = (
-        scoring.days_by_site(days, salt)
-        .join(scoring.pairs_by_site(pairs.select(*pair_key, "location_id"), salt), ["location_id", "_salt"])
-        .select(*DAY, *pair_key)
-        .withColumn("_expected", F.lit(True))
-    )
+    days = assessed.select(*DAY).distinct()
+    expected = scoring.with_site_pairs(days, pairs).select(*DAY, *pair_key).withColumn("_expected", F.lit(True))
     both = assessed.join(expected, [*DAY, *pair_key], "full_outer")
     per_day = both.groupBy(*DAY).agg(
         F.count_if(F.col("_rows").isNotNull()).alias("assessed_pairs"),
@@ -209,8 +206,6 @@ def pair_risk_streaks(assessments: DataFrame) -> DataFrame:
     ``date - number`` as their run key (gaps and islands).  The window holds
     one pair's elevated days, bounded by the calendar, never a whole site.
     """
-    from pyspark.sql import Window
-
     pair = ["warehouse_id", "cargo_type_id"]
     days = (
         assessments.where(F.col("risk_level").isin(risk.ELEVATED))
@@ -273,9 +268,7 @@ def threshold_headroom(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFr
     )
 
 
-def site_forecast_coverage(
-    forecasts: DataFrame, assessments: DataFrame, pairs: DataFrame, salt: int = scoring.DEFAULT_SALT
-) -> DataFrame:
+def site_forecast_coverage(forecasts: DataFrame, assessments: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per site: how much of its stored span has a forecast, and how many stored days are fully graded.
 
     A day is fully graded when its assessments cover every pair the current
@@ -287,7 +280,7 @@ def site_forecast_coverage(
         F.count(F.lit(1)).alias("stored_days"),
     )
     assessed = assessments.select(*DAY).distinct().join(stored, DAY, "left_semi")
-    incomplete = partial_day_audit(forecasts, assessments, pairs, salt).where(F.col("missing_pairs") > 0)
+    incomplete = partial_day_audit(forecasts, assessments, pairs).where(F.col("missing_pairs") > 0)
     per_site = assessed.join(incomplete.select(*DAY).withColumn("_gap", F.lit(True)), DAY, "left").groupBy(
         "location_id"
     ).agg(
@@ -304,3 +297,63 @@ def site_forecast_coverage(
         (F.col("stored_days") / span_days).cast("double").alias("forecast_coverage"),
         (F.coalesce("complete_days", F.lit(0)) / F.col("stored_days")).cast("double").alias("grade_coverage"),
     )
+
+
+def revised_risk_levels(stored: DataFrame, rows: DataFrame, pairs: DataFrame, cargo_now: DataFrame) -> DataFrame:
+    """Pairs whose level changes when a stored day is graded by its latest landed values.
+
+    A positive ``score_change`` is an alert that the stored forecast misses.  A
+    latest measure that is null grades Unknown; the stored one does not replace it.
+    """
+    measures = ["temp_max_f", "humidity_avg_pct"]
+    latest = latest_values(rows).select(*DAY, "_new_seq", *[f"_new_{c}" for c in measures])
+    days = stored.select("forecast_id", *DAY, *measures).join(latest, DAY)
+    limits = cargo_now.select(
+        "cargo_type_id", F.col("temp_max_f").alias("_tmax"), F.col("humidity_max_pct").alias("_hmax")
+    )
+
+    def level(prefix: str) -> Column:
+        return risk.overall(
+            risk.grade_exceedance(f"{prefix}temp_max_f", "_tmax"),
+            risk.grade_exceedance(f"{prefix}humidity_avg_pct", "_hmax"),
+        )
+
+    return (
+        scoring.with_site_pairs(days, pairs)
+        .join(limits, "cargo_type_id")
+        .select(
+            "forecast_id",
+            "warehouse_id",
+            "cargo_type_id",
+            *DAY,
+            F.col("_new_seq").alias("latest_seq"),
+            level("").alias("stored_risk_level"),
+            level("_new_").alias("latest_risk_level"),
+        )
+        .where("stored_risk_level != latest_risk_level")
+        .withColumn("score_change", risk.score("latest_risk_level") - risk.score("stored_risk_level"))
+    )
+
+
+def forecast_lead_error(rows: DataFrame) -> DataFrame:
+    """Per site and days ahead, how far early forecasts miss the forecast made on the day itself.
+
+    Of several responses with the same lead for a day, the first to land counts.
+    Both windows hold a handful of rows: one response's steps, one day's leads.
+    """
+    measures = {
+        "temp_max_error": "temp_max_f", "humidity_error": "humidity_avg_pct", "precip_error": "precipitation_prob_pct",
+    }
+    fetched = F.min(F.when(F.col("step") == 0, F.col("forecast_date"))).over(Window.partitionBy("seq"))
+    first = (
+        rows.withColumn("lead_days", F.datediff("forecast_date", fetched))
+        .groupBy(*DAY, "lead_days")
+        .agg(F.min(F.struct("seq", "step", *measures.values())).alias("_early"))
+    )
+    same_day = F.max(F.when(F.col("lead_days") == 0, F.col("_early"))).over(Window.partitionBy(*DAY))
+    both = first.withColumn("_same", same_day).where("lead_days > 0 AND _same IS NOT NULL")
+    return both.groupBy("location_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.avg(F.abs(F.col(f"_early.{c}") - F.col(f"_same.{c}")).cast("double")).alias(n) for n, c in measures.items()],
+        F.count_if(F.col("_early.temp_max_f") < F.col("_same.temp_max_f")).alias("too_cool_days"),
+    )

@@ -3,8 +3,8 @@
 The output of a grading run is one row per forecast day and warehouse-cargo
 pair of that day's site, so it fans out by the number of pairs at a site.
 A hub site can hold a large share of all pairs; the site join therefore
-spreads each site over ``salt`` join keys (pairs hashed into buckets, forecast
-days repeated once per bucket), so no single task produces a hub's whole output.
+spreads a site over as many join keys as its number of pairs calls for, so no
+single task produces a hub's whole output.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from frostline.functions import risk
 
-DEFAULT_SALT = 8
+# Warehouse-cargo pairs of a site that share one join key.
+PAIRS_PER_KEY = 1000
 
 
 def shuffle_partitions(spark) -> int:
@@ -108,12 +109,25 @@ def classify_precipitation(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def pairs_by_site(pairs: DataFrame, salt: int) -> DataFrame:
-    return pairs.withColumn("_salt", F.pmod(F.xxhash64("warehouse_id", "cargo_type_id"), F.lit(salt)))
+def with_site_pairs(days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each row of ``days`` once per warehouse-cargo pair of its site.
 
-
-def days_by_site(forecasts: DataFrame, salt: int) -> DataFrame:
-    return forecasts.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))))
+    A site gets one join key per ``PAIRS_PER_KEY`` of its pairs, and its days are
+    repeated once per key.  A small site keeps one key and copies nothing.
+    """
+    site_pairs = pairs.select("warehouse_id", "cargo_type_id", "location_id")
+    keys = site_pairs.groupBy("location_id").agg(
+        F.ceil(F.count(F.lit(1)) / PAIRS_PER_KEY).cast("int").alias("_keys")
+    )
+    key = F.pmod(F.xxhash64("warehouse_id", "cargo_type_id"), F.col("_keys")).cast("int")
+    dealt = site_pairs.join(keys, "location_id").withColumn("_key", key).drop("_keys")
+    repeated = (
+        spread(days)
+        .join(keys, "location_id")
+        .withColumn("_key", F.explode(F.sequence(F.lit(0), F.col("_keys") - 1)))
+        .drop("_keys")
+    )
+    return repeated.join(dealt, ["location_id", "_key"]).drop("_key")
 
 
 def build_assessments(
@@ -121,7 +135,6 @@ def build_assessments(
     pairs: DataFrame,
     cargo_now: DataFrame,
     actions: DataFrame,
-    salt: int = DEFAULT_SALT,
 ) -> DataFrame:
     """Grade forecast days for every valid warehouse-cargo pair of their site.
 
@@ -130,25 +143,21 @@ def build_assessments(
     day's mean against the cargo's maximum humidity; precipitation is banded on
     its own and never enters ``risk_level``.
     """
-    days = days_by_site(
-        spread(forecasts.select(
-            "forecast_id",
-            "location_id",
-            "forecast_date",
-            "temp_max_f",
-            "humidity_avg_pct",
-            "precipitation_prob_pct",
-        )),
-        salt,
+    days = forecasts.select(
+        "forecast_id",
+        "location_id",
+        "forecast_date",
+        "temp_max_f",
+        "humidity_avg_pct",
+        "precipitation_prob_pct",
     )
-    site_pairs = pairs_by_site(pairs.select("warehouse_id", "cargo_type_id", "location_id"), salt)
     limits = cargo_now.select(
         "cargo_type_id",
         F.col("temp_max_f").alias("_cargo_temp"),
         F.col("humidity_max_pct").alias("_cargo_hum"),
     )
     graded = (
-        days.join(site_pairs, ["location_id", "_salt"])
+        with_site_pairs(days, pairs)
         .join(limits, "cargo_type_id")
         .select(
             "forecast_id",
@@ -173,3 +182,26 @@ def build_assessments(
         "risk_level",
         "recommended_action",
     )
+
+
+def cold_exposure(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFrame) -> DataFrame:
+    """How far each day's minimum falls below the minimum of every cargo stored at the site.
+
+    Graded in the same steps as heat.  ``shortfall_f`` is 0 at or above the limit;
+    without a forecast minimum or a limit it is null and the grade Unknown.
+    """
+    limits = cargo_now.select("cargo_type_id", F.col("temp_min_f").alias("cargo_temp_min_f"))
+    below = F.col("cargo_temp_min_f") - F.col("temp_min_f")
+    shortfall = F.when(below > 0, below).when(below.isNotNull(), F.lit(0))
+    days = forecasts.select("forecast_id", "location_id", "forecast_date", "temp_min_f")
+    return with_site_pairs(days, pairs).join(limits, "cargo_type_id").select(
+        "forecast_id",
+        "warehouse_id",
+        "cargo_type_id",
+        "location_id",
+        "forecast_date",
+        "temp_min_f",
+        "cargo_temp_min_f",
+        shortfall.cast("decimal(6,2)").alias("shortfall_f"),
+        risk.grade_exceedance("cargo_temp_min_f", "temp_min_f").alias("cold_risk"),
+    )

@@ -8,7 +8,7 @@ gathers a table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.sources import schemas
@@ -26,7 +26,7 @@ def current_rows(seed: DataFrame, key: str, order: str = "line_no") -> DataFrame
     """Per key, the line with the highest ``line_no``, without ``line_no``.
 
     ``max`` over a struct led by ``line_no`` picks the winning line in one
-    hash aggregate with map-side combine; equal line numbers are copies.
+    aggregate with map-side combine; equal line numbers are copies.
     """
     others = [c for c in seed.columns if c not in (key, order)]
     return (
@@ -82,6 +82,18 @@ def insert_missing_pairs(bridge: DataFrame, stored_bridge: DataFrame | None = No
     return new
 
 
+def placeholder_values(code: str = "weather_code_id") -> dict[str, Column]:
+    """What the lookup shows for a code that no seed line describes, by column."""
+    prefix, suffix = PLACEHOLDER_DESCRIPTION
+    return {
+        "description": F.concat(F.lit(prefix), F.col(code).cast("string"), F.lit(suffix)),
+        "icon": F.lit(PLACEHOLDER_ICON),
+        "severity_level": F.lit(PLACEHOLDER_SEVERITY).cast("smallint"),
+        "category": F.lit(PLACEHOLDER_CATEGORY),
+        "color_hex": F.lit(PLACEHOLDER_COLOR),
+    }
+
+
 def placeholder_codes(codes_in_use: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Placeholder lookup rows for codes in use that appear on no line of the lookup.
 
@@ -93,15 +105,7 @@ def placeholder_codes(codes_in_use: DataFrame, weather_codes: DataFrame) -> Data
         .distinct()
         .join(weather_codes.select("weather_code_id"), "weather_code_id", "left_anti")
     )
-    prefix, suffix = PLACEHOLDER_DESCRIPTION
-    return missing.select(
-        "weather_code_id",
-        F.concat(F.lit(prefix), F.col("weather_code_id").cast("string"), F.lit(suffix)).alias("description"),
-        F.lit(PLACEHOLDER_ICON).alias("icon"),
-        F.lit(PLACEHOLDER_SEVERITY).cast("smallint").alias("severity_level"),
-        F.lit(PLACEHOLDER_CATEGORY).alias("category"),
-        F.lit(PLACEHOLDER_COLOR).alias("color_hex"),
-    )
+    return missing.select("weather_code_id", *[value.alias(c) for c, value in placeholder_values().items()])
 
 
 def code_lookup(weather_codes: DataFrame, codes_in_use: DataFrame) -> DataFrame:

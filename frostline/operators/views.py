@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
+from frostline.operators import seeds
 
 MEASURES = ["temp_max_f", "temp_min_f", "humidity_avg_pct", "precipitation_prob_pct"]
 
@@ -19,19 +20,25 @@ MEASURES = ["temp_max_f", "temp_min_f", "humidity_avg_pct", "precipitation_prob_
 def daily_forecast(forecasts: DataFrame, codes: DataFrame) -> DataFrame:
     """Each forecast day with its weather description, icon, category, severity and colour.
 
-    ``codes`` is the stored lookup (seed codes plus placeholders); days whose code
-    is missing from it, or null, drop out as in an inner join.
+    ``codes`` are the current seed codes.  A code that they lack shows the
+    placeholder values of the stored lookup, filled in here so that the history
+    is read once; days without a code drop out.
     """
-    return forecasts.join(codes, "weather_code_id").select(
+    weather = {
+        c: F.when(F.col("_code").isNull(), value).otherwise(F.col(c)) for c, value in seeds.placeholder_values().items()
+    }
+    known = codes.withColumnRenamed("weather_code_id", "_code")
+    coded = forecasts.where(F.col("weather_code_id").isNotNull())
+    return coded.join(known, F.col("weather_code_id") == F.col("_code"), "left").select(
         "forecast_id",
         "location_id",
         "forecast_date",
         *MEASURES,
-        F.col("description").alias("weather_description"),
-        F.col("icon").alias("weather_icon"),
-        F.col("category").alias("weather_category"),
-        F.col("severity_level").alias("weather_severity"),
-        "color_hex",
+        weather["description"].alias("weather_description"),
+        weather["icon"].alias("weather_icon"),
+        weather["category"].alias("weather_category"),
+        weather["severity_level"].alias("weather_severity"),
+        weather["color_hex"].alias("color_hex"),
     )
 
 

@@ -61,6 +61,11 @@ def forecast_revision_drift(spark: SparkSession, root: str) -> DataFrame:
     return audits.forecast_revision_drift(Model(spark, root).forecast_rows)
 
 
+def forecast_lead_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and days ahead, the mean miss of early forecasts against the same-day one."""
+    return audits.forecast_lead_error(Model(spark, root).forecast_rows)
+
+
 def stored_forecast_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Each stored forecast day beside the most recently landed value for it."""
     m = Model(spark, root)

@@ -28,6 +28,18 @@ def build_assessments(spark: SparkSession, root: str) -> DataFrame:
     return regrade(Model(spark, root))
 
 
+def cold_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored day's minimum graded against the minimum of each cargo stored at its site."""
+    m = Model(spark, root)
+    return scoring.cold_exposure(m.forecasts, m.pairs, m.cargo_now)
+
+
+def revised_risk_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse-cargo pairs whose level changes under the latest landed forecast."""
+    m = Model(spark, root)
+    return audits.revised_risk_levels(m.forecasts, m.forecast_rows, m.pairs, m.cargo_now)
+
+
 def unassessed_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecast days without any assessment, which a rerun grades."""
     m = Model(spark, root)

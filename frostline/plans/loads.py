@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostline.operators import ingest, loading, quality, scoring, seeds
+from frostline.plans.model import Model
 from frostline.sources import schemas
 from frostline.sources.tables import Tables, TableStore
 
@@ -103,6 +105,37 @@ def append_assessments(
     return store.append("risk_assessments", loading.with_risk_ids(graded, stored), sort_by="forecast_date")
 
 
+def repair_partial_days(
+    store: TableStore, warehouses_now: DataFrame, cargo_now: DataFrame, bridge: DataFrame
+) -> DataFrame:
+    """Append the grades that current pairs lack on days that already have some, in one write.
+
+    Stored rows never change, and days without any grade are left to ``append_assessments``.
+    """
+    stored = store.read("risk_assessments")
+    day, key = ["location_id", "forecast_date"], ["forecast_id", "warehouse_id", "cargo_type_id"]
+    begun = store.read("daily_forecasts").join(stored.select(*day).distinct(), day, "left_semi")
+    pairs = seeds.valid_pairs(bridge, warehouses_now, cargo_now)
+    graded = scoring.build_assessments(begun, pairs, cargo_now, advice_texts(store))
+    missing = graded.join(stored.select(*key), key, "left_anti")
+    return store.append("risk_assessments", loading.with_risk_ids(missing, stored), sort_by="forecast_date")
+
+
+def refresh_reports(store: TableStore, views: dict[str, DataFrame]) -> DataFrame:
+    """Write each view out in full in place of its last version; one row per view on what it now holds."""
+    held = [
+        store.replace(name, view)
+        .agg(
+            F.count(F.lit(1)).alias("rows_written"),
+            F.min("forecast_date").alias("first_date"),
+            F.max("forecast_date").alias("last_date"),
+        )
+        .select(F.lit(name).alias("view_name"), "rows_written", "first_date", "last_date")
+        for name, view in views.items()
+    ]
+    return reduce(DataFrame.unionByName, held)
+
+
 def typed_batch(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows of the landed responses and the keep-first batch, each computed once.
 
@@ -193,6 +226,25 @@ def assessment_append(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def partial_day_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Append the missing grades of current pairs on days that are only partly graded."""
+    m = Model(spark, root)
+    store = TableStore.fresh(spark, source=root)
+    return repair_partial_days(store, m.warehouses_now, m.cargo_now, m.tables.warehouse_cargo)
+
+
+def reporting_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four reporting views as tables for outside tools and report their size and dates."""
+    m = Model(spark, root)
+    views = {
+        "vw_daily_forecast": m.daily,
+        "vw_risk_assessments": m.risk_view,
+        "vw_warehouse_summary": m.summary,
+        "vw_executive_kpis": m.kpis,
+    }
+    return refresh_reports(TableStore.fresh(spark, source=root), views)
+
+
 def seed_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the source checks and, when none is critical, replace each dimension table."""
     source = Tables(spark, root)

@@ -52,7 +52,7 @@ class Model:
 
     @cached_property
     def codes(self) -> DataFrame:
-        """Weather code lookup for the views: seed codes plus placeholders for stored days."""
+        """Weather code lookup for SQL users: seed codes plus placeholders for stored days."""
         return seeds.code_lookup(self.tables.weather_codes, self.forecasts.select("weather_code_id"))
 
     # landed feed
@@ -67,7 +67,7 @@ class Model:
     # views
     @cached_property
     def daily(self) -> DataFrame:
-        return views.daily_forecast(self.forecasts, self.codes)
+        return views.daily_forecast(self.forecasts, seeds.current_codes(self.tables.weather_codes))
 
     @cached_property
     def risk_view(self) -> DataFrame:

@@ -8,14 +8,7 @@ WITH
         WHERE b.warehouse_id IS NOT NULL AND b.cargo_type_id IS NOT NULL
           AND b.cargo_type_id IN (SELECT cargo_type_id FROM cg)
     ),
-    stored_actions AS (SELECT risk_level, min(recommended_action) AS txt FROM risk_assessments GROUP BY ALL),
-    default_actions(risk_level, txt) AS (VALUES ('Very High', 'Halt intake and dispatch of this cargo and start emergency climate control at once.'), ('High', 'Escalate to the site lead, inspect stock, check conditions every 30 minutes and ready backup cooling.'), ('Moderate', 'Monitor more often, verify refrigeration set points and keep stock away from doors.'), ('Low', 'Routine handling; continue normal checks.'), ('Unknown', 'Verify the sensor feed and the cargo limits before relying on this grade.')),
-    actions AS (
-        SELECT d.risk_level, coalesce(s.txt, d.txt) AS recommended_action
-        FROM default_actions d LEFT JOIN stored_actions s USING (risk_level)
-        UNION ALL
-        SELECT s.risk_level, s.txt FROM stored_actions s WHERE s.risk_level NOT IN (SELECT risk_level FROM default_actions)
-    ),
+    actions AS (SELECT risk_level, min(recommended_action) AS recommended_action FROM risk_assessments GROUP BY ALL),
     graded AS (
         SELECT f.forecast_id, p.warehouse_id, p.cargo_type_id, f.location_id, f.forecast_date,
                CASE WHEN f.temp_max_f IS NULL OR c.temp_max_f IS NULL THEN 'Unknown' WHEN f.temp_max_f > c.temp_max_f + 20 THEN 'Very High' WHEN f.temp_max_f > c.temp_max_f + 10 THEN 'High' WHEN f.temp_max_f > c.temp_max_f THEN 'Moderate' ELSE 'Low' END AS temp_risk,
@@ -31,7 +24,7 @@ WITH
     ),
     build AS (
         SELECT r.forecast_id, r.warehouse_id, r.cargo_type_id, r.location_id, r.forecast_date,
-               r.temp_risk, r.humidity_risk, r.precip_risk, r.risk_level, a.recommended_action
+               r.temp_risk, r.humidity_risk, r.precip_risk, r.risk_level, coalesce(a.recommended_action, 'No advice is stored for this level.') AS recommended_action
         FROM regrade r LEFT JOIN actions a USING (risk_level)
     )
 SELECT * FROM build
