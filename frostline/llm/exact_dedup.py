@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.rows import chosen_once
 from frostline.llm.storage import stored
 
 
@@ -39,7 +40,8 @@ def exact_duplicates(
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
     A null text counts as empty.  A ``doc_id`` on several rows with the same text counts once per
-    row and each row is returned.  An empty table gives an empty result; other columns are ignored.
+    row and each row is returned.  A null ``doc_id`` is smaller than any other.  An empty table gives
+    an empty result; other columns are ignored.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", digest(F.col("text")))
     groups = text_groups(keyed, salts)
@@ -49,11 +51,11 @@ def exact_duplicates(
         # Different texts share a digest: attach the documents by digest and text instead.
         winners, on = groups, ["digest", "text"]
     return keyed.join(winners, on).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
-    """The documents without their exact copies, all columns unchanged."""
-    kept = exact_duplicates(docs, salts).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without their exact copies, all columns unchanged; each text stays on one row."""
+    kept = exact_duplicates(docs, salts, lambda text: F.xxhash64(text)).where("kept")
+    return chosen_once(docs, kept.select("doc_id", F.col("digest").alias("text_hash")))

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.perfect_hash import PerfectHash
+from frostline.llm.rows import text_hash
 from frostline.llm.storage import stored
 
 #: Lines in a shard's arrays, about 5 MB, and line occurrences sent to one copy of a shard.
 SHARD_LINES = 1 << 17
 SHARD_PROBES = 1 << 22
-PROBE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("line", "<i4")])
+PROBE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("mark", "<i8"), ("line", "<i4")])
 _PACKED = "shard int, copy int, is_probe boolean, payload binary"
 
 
@@ -41,12 +42,13 @@ def long_line_keys(text: str | None, min_chars: int) -> Iterator[tuple[int, byte
                 yield number, key
 
 
-def _hashed_lines(batch: pa.RecordBatch, min_chars: int) -> np.ndarray:
+def _hashed_lines(batch: pa.RecordBatch, marks: Iterable[int], min_chars: int) -> np.ndarray:
+    """Every long line as a ``PROBE``; ``marks`` tell rows with one ``doc_id`` apart."""
     found = []
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+    for doc_id, mark, text in zip(batch["doc_id"].to_pylist(), marks, batch["text"], strict=True):
         for number, key in long_line_keys(text.as_py(), min_chars):
             value = xxhash.xxh3_128_intdigest(key)
-            found.append((value >> 64, value & 0xFFFFFFFFFFFFFFFF, doc_id, number))
+            found.append((value >> 64, value & 0xFFFFFFFFFFFFFFFF, doc_id, mark, number))
     return np.array(found, dtype=PROBE)
 
 
@@ -55,12 +57,12 @@ def shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = np.unique(_hashed_lines(batch, min_chars)[["high", "low", "doc_id"]])
+            lines = np.unique(_hashed_lines(batch, range(len(batch)), min_chars)[["high", "low", "doc_id", "mark"]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lines[c].astype("<i8")) for c in ("high", "low", "doc_id")], ["high", "low", "doc_id"]
             )
 
-    lines = docs.select("doc_id", "text").mapInArrow(hashes, "high long, low long, doc_id long")
+    lines = docs.mapInArrow(hashes, "high long, low long, doc_id long")
     counted = lines.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keep_id"))
     return counted.where(F.col("n_docs") >= min_docs)
 
@@ -96,12 +98,12 @@ def line_index(lines: DataFrame, shards: int) -> DataFrame:
 
 
 def lines_to_drop(docs: DataFrame, index: DataFrame, shards: int, min_chars: int) -> DataFrame:
-    """``doc_id`` and the numbers of its lines that another document keeps."""
+    """``doc_id``, ``text_hash`` and the numbers of its lines that another document keeps."""
     copies = {r["shard"]: r["n"] for r in index.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where("n > 1").collect()}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            lines = _hashed_lines(batch, min_chars)
+            lines = _hashed_lines(batch, batch["text_hash"].to_pylist(), min_chars)
             shard = np.mod(lines["high"].astype("<i8"), shards)
             order = np.argsort(shard, kind="stable")
             shard, lines = shard[order], lines[order]
@@ -131,16 +133,16 @@ def lines_to_drop(docs: DataFrame, index: DataFrame, shards: int, min_chars: int
                     at = index.find(lines["high"])
                     hit = (at >= 0) & (prints[at] == lines["low"].astype("<i8")) & (keep[at] != lines["doc_id"])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lines["doc_id"][hit]), pa.array(lines["line"][hit])], ["doc_id", "line"]
+                        [pa.array(lines[c][hit]) for c in ("doc_id", "mark", "line")], ["doc_id", "text_hash", "line"]
                     )
 
-    probes = docs.select("doc_id", "text").mapInArrow(pack, _PACKED)
+    probes = docs.mapInArrow(pack, _PACKED)
     return (
         index.unionByName(probes)
         .repartition(shards, "shard", "copy")
         .sortWithinPartitions("shard", "copy", "is_probe")
-        .mapInArrow(probe, "doc_id long, line int")
-        .groupBy("doc_id")
+        .mapInArrow(probe, "doc_id long, text_hash long, line int")
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_list("line").alias("drop"))
     )
 
@@ -151,14 +153,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     Such a line stays in the document with the largest ``doc_id`` among its holders, there every time
     it occurs.  Lines whose key (see ``long_line_keys``) is shorter than ``min_chars`` always stay.
     Adds ``n_lines`` (before dropping) and ``n_dropped``; all other columns are unchanged.  A null or
-    empty text is one empty line and stays as it is.  ``doc_id`` is expected to be unique and not null.
+    empty text is one empty line and stays as it is.  Of rows that share a ``doc_id`` each counts as a
+    document, and if that id keeps a line, all of them do.  A row without ``doc_id`` keeps all its lines
+    and counts for none.  An empty table gives an empty result.
     """
-    lines = stored(shared_lines(docs, min_chars, min_docs), "shared-lines")
+    named = docs.where("doc_id is not null").select("doc_id", text_hash().alias("text_hash"), "text")
+    lines = stored(shared_lines(named, min_chars, min_docs), "shared-lines")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, lines.count() // SHARD_LINES + 1)
     index = stored(line_index(lines, shards), "line-index")
-    drops = lines_to_drop(docs, index, shards, min_chars).toDF("__doc_id", "__drop")
-    joined = docs.join(drops, docs["doc_id"] == drops["__doc_id"], "left").drop("__doc_id")
+    drops = lines_to_drop(named, index, shards, min_chars).toDF("__doc_id", "__text_hash", "__drop")
+    same = (docs["doc_id"] == drops["__doc_id"]) & (text_hash() == drops["__text_hash"])
+    joined = docs.join(drops, same, "left").drop("__doc_id", "__text_hash")
     schema = joined.drop("__drop").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands, sequential Bayesian verification and an exact check.
 
-1. Documents with the same set of word shingles form one class; the smallest ``doc_id`` stands for it.
+1. Documents with the same set of word shingles form one class; its first row stands for it.
 2. Classes whose signatures agree in a whole band share a bucket.
 3. In each bucket the classes are compared with one of them, the leader, not all with each other.  A
    pair's signatures are compared a batch at a time; it is dropped as soon as the posterior chance
@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.rows import chosen_once, text_hash
 from frostline.llm.storage import stored
 
 #: Bands of a signature and hashes in each: a pair at 0.8 shares no band with a chance of 1e-7.
@@ -106,25 +107,27 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch["text"]]
+            named = batch["doc_id"].is_valid().to_pylist()
             sets = [shingles(t, size) for t in texts]
             filled = [i for i, s in enumerate(sets) if len(s)]
             rows = dict(zip(filled, signatures([sets[i] for i in filled]), strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
+                    batch["text_hash"],
                     pa.array(map(len, sets), pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([xxhash.xxh3_128_digest(s) if len(s) and known else None for s, known in zip(sets, named, strict=True)], pa.binary()),
                     pa.array([rows[i].tobytes() if i in rows else None for i in range(len(sets))], pa.binary()),
                     pa.array([pack(t) for t in texts], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_id", "signature", "words"],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "signature", "words"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id binary, signature binary, words binary")
+    return docs.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id binary, signature binary, words binary")
 
 
 def buckets(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, n_shingles) for each band of each signature, without buckets of one."""
+    """(bucket, class_id, n_shingles) for each band of each signature, without buckets of one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,27 +136,27 @@ def buckets(sketches: DataFrame) -> DataFrame:
             for i in range(ROWS):
                 keys = _mix(keys * _M2 + table[:, :, i])
             keys = (keys >> np.uint64(64 - BAND_SHIFT)) | (np.arange(BANDS, dtype=np.uint64) << np.uint64(BAND_SHIFT))
-            columns = keys.reshape(-1).view(np.int64), *(np.repeat(batch[c].to_numpy(), BANDS) for c in ("doc_id", "n_shingles"))
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["bucket", "doc_id", "n_shingles"])
+            columns = keys.reshape(-1).view(np.int64), *(np.repeat(batch[c].to_numpy(), BANDS) for c in ("class_id", "n_shingles"))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["bucket", "class_id", "n_shingles"])
 
-    members = sketches.select("doc_id", "n_shingles", "signature").mapInArrow(run, "bucket long, doc_id long, n_shingles long")
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("bucket")
+    members = sketches.select("class_id", "n_shingles", "signature").mapInArrow(run, "bucket long, class_id long, n_shingles long")
+    shared = members.groupBy("bucket").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).where("a < b").select("bucket")
     return members.join(shared, "bucket")
 
 
 class Texts:
-    """Exact comparison of packed texts; the shingles of recent documents are remembered."""
+    """Exact comparison of packed texts; the shingles of recent classes are remembered."""
 
     def __init__(self, size: int, percent: int):
         self.percent, self.recent = percent, {}
         self.unpack, self.size = zstandard.ZstdDecompressor().decompress, size
         self.held = 0
 
-    def shingles(self, doc_id, words: pa.Scalar) -> np.ndarray:
-        if (found := self.recent.get(doc_id)) is None:
+    def shingles(self, class_id, words: pa.Scalar) -> np.ndarray:
+        if (found := self.recent.get(class_id)) is None:
             if self.held > REMEMBERED:
                 self.recent, self.held = {}, 0
-            found = self.recent[doc_id] = shingles(self.unpack(words.as_py()), self.size)
+            found = self.recent[class_id] = shingles(self.unpack(words.as_py()), self.size)
             self.held += len(found)
         return found
 
@@ -179,7 +182,7 @@ def verified(pairs: DataFrame, sketches: DataFrame, size: int, percent: int) ->
             linked = [i for i in left.tolist() if texts.similar(*(batch[c][i] for c in ("a", "words_a", "b", "words_b")))]
             yield batch.select(["a", "b"]).take(pa.array(linked, pa.int64()))
 
-    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("words").alias(f"words_{name}"))
+    side = lambda name: sketches.select(F.col("class_id").alias(name), F.col("signature").alias(f"signature_{name}"), F.col("words").alias(f"words_{name}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     return both.sortWithinPartitions("a").mapInArrow(run, "a long, b long")
 
@@ -190,7 +193,8 @@ def connected(links: DataFrame) -> DataFrame:
     Every round hangs each node's neighbours below the smallest of them, first the larger ones, then
     the smaller ones, until nothing changes.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct().checkpoint()
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct()
+    edges = stored(edges, "links")
     state = None
     while True:
         found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
@@ -202,22 +206,22 @@ def connected(links: DataFrame) -> DataFrame:
         larger = both.where("other > node").join(lowest, "node").select(F.col("other").alias("node"), F.col("low").alias("root")).distinct()
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        edges = smaller.union(lowest).distinct().checkpoint()
+        edges = stored(smaller.union(lowest).distinct(), "links")
 
 
 def _pairs_with_leaders(members: DataFrame, seed: int, percent: int) -> DataFrame:
     """Each bucket's classes paired with its leader (a, b), if in different groups and alike in size."""
-    order = F.xxhash64("doc_id", F.lit(seed)) if seed else F.col("doc_id")
+    order = F.xxhash64("class_id", F.lit(seed)) if seed else F.col("class_id")
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min(F.struct(order.alias("order"), "doc_id", "group", "n_shingles")).alias("leader"))
-        .select("bucket", F.col("leader.doc_id").alias("a"), F.col("leader.group").alias("group_a"), F.col("leader.n_shingles").alias("n_a"))
+        .agg(F.min(F.struct(order.alias("order"), "class_id", "group", "n_shingles")).alias("leader"))
+        .select("bucket", F.col("leader.class_id").alias("a"), F.col("leader.group").alias("group_a"), F.col("leader.n_shingles").alias("n_a"))
     )
     alike = 100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")
     return (
         members.join(leaders, "bucket")
         .where((F.col("group") != F.col("group_a")) & alike)
-        .select("a", F.col("doc_id").alias("b"))
+        .select("a", F.col("class_id").alias("b"))
         .distinct()
     )
 
@@ -231,17 +235,17 @@ def remaining_links(members: DataFrame, sketches: DataFrame, size: int, percent:
     """
     least = least_matches(percent / 100)
     sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
+    tile = F.pmod(F.xxhash64("class_id"), F.col("tiles")).cast("int")
     dealt = (
         members.join(sizes, "bucket")
-        .select("bucket", "doc_id", "group", "n_shingles", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+        .select("bucket", "class_id", "group", "n_shingles", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .join(sketches.select("doc_id", "signature", "words"), "doc_id")
+        .join(sketches.select("class_id", "signature", "words"), "class_id")
         .drop("other")
     )
 
     def compare(rows: pa.Table, texts: Texts) -> Iterator[tuple[int, int]]:
-        doc, group, n_shingles, tile = (rows[c].to_numpy() for c in ("doc_id", "group", "n_shingles", "tile"))
+        doc, group, n_shingles, tile = (rows[c].to_numpy() for c in ("class_id", "group", "n_shingles", "tile"))
         table = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
         bands, band = table.reshape(-1, BANDS, ROWS), rows["bucket"][0].as_py() >> BAND_SHIFT
         one_tile = rows["low"][0].as_py() == rows["high"][0].as_py()
@@ -286,45 +290,53 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """Group documents that are linked by similar sets of ``size``-word shingles.
 
     Two documents are linked when ``percent`` percent of their shingles are common.  Returns per row
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and
-    ``kept`` (true for that document).
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links),
+    ``kept`` (true for that document) and ``text_hash``.
 
-    A document without words has no shingles and is linked with none.  ``doc_id`` is expected to be a
-    unique whole number.  An empty table gives an empty result; other columns are ignored.
+    A document without words has no shingles and is linked with none.  A row without ``doc_id`` is
+    linked with none either and is kept.  Rows that share a ``doc_id`` are grouped each by its own text.
+    An empty table gives an empty result; other columns are ignored.
     """
-    sketches = stored(sketch(docs, size), "sketches")
-    classes = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("class_id")).checkpoint()
-    unique = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    members = stored(buckets(unique), "buckets")
-    wanted = stored(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-    groups = None
+    sketches = stored(sketch(docs, size).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    classes = stored(
+        sketches.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("class_id"), F.min("doc_id").alias("least_id")),
+        "classes",
+    )
+    shown = sketches.select(F.col("row").alias("class_id"), "n_shingles", "signature", "words")
+    members = stored(buckets(shown.join(classes, "class_id", "left_semi")), "buckets")
+    wanted = stored(shown.join(members.select("class_id").distinct(), "class_id", "left_semi"), "candidates")
+    groups = wanted.select("class_id", F.col("class_id").alias("group"))
     for turn in range(LEADER_ROUNDS + 1):
-        members = members.withColumn("group", F.col("doc_id")) if groups is None else members.drop("group").join(groups, "doc_id")
-        if groups is not None:
+        members = members.drop("group").join(groups, "class_id") if turn else members.withColumn("group", F.col("class_id"))
+        if turn:
             open_ = members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("bucket")
             members = stored(members.join(open_, "bucket", "left_semi"), "open-buckets")
         if turn < LEADER_ROUNDS:
             links = verified(_pairs_with_leaders(members, turn, percent), wanted, size, percent)
         else:
             links = remaining_links(members, wanted, size, percent)
-        if groups is None:
-            groups = wanted.select("doc_id", F.col("doc_id").alias("group"))
         names = groups.withColumnRenamed("group", "root")
         between = links.join(names.toDF("a", "group_a"), "a").join(names.toDF("b", "group_b"), "b").select("group_a", "group_b").toDF("a", "b")
         roots = connected(between)
-        groups = groups.join(roots.withColumnRenamed("node", "group"), "group", "left").select("doc_id", F.coalesce("root", "group").alias("group")).checkpoint()
-    component = classes.join(groups.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
-        "set_id", F.coalesce("group", "class_id").alias("component_id")
-    )
+        groups = stored(
+            groups.join(roots.withColumnRenamed("node", "group"), "group", "left").select("class_id", F.coalesce("root", "group").alias("group")),
+            "groups",
+        )
+    linked = classes.join(groups, "class_id")
+    least = linked.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    named = linked.join(least, "group").select("set_id", "component_id")
+    component = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "least_id").alias("component_id"))
     return (
-        sketches.select("doc_id", "n_shingles", "set_id")
+        sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
         .join(component, "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each near-duplicate group, all columns unchanged."""
-    kept = near_duplicates(docs, size, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents with one of each near-duplicate group, all columns unchanged.
+
+    Rows that repeat both ``doc_id`` and text leave one of them.
+    """
+    return chosen_once(docs, near_duplicates(docs, size, percent).where("kept"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.byte_bpe import segments
+from frostline.llm.rows import chosen_rows, text_hash
 from frostline.llm.storage import stored
 
 #: Base rules: a text needs this many words, and no more than this percentage of them repeated.
@@ -76,7 +77,7 @@ def measure(docs: DataFrame, model: bytes) -> DataFrame:
     """Word statistics and token measures of every document, with its language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary file, under 1 MB
     schema = (
-        f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, n_tokens long, chars_per_token double, fallback_share double, entropy double"
     )
 
@@ -96,11 +97,11 @@ def measure(docs: DataFrame, model: bytes) -> DataFrame:
             columns = list(zip(*rows, strict=True)) if rows else [()] * 9
             kinds = [pa.int64()] * 6 + [pa.float64()] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                [batch["doc_id"], batch["lang"], batch["text_hash"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 [part.split()[0] for part in schema.split(", ")],
             )
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "lang", text_hash().alias("text_hash"), "text").mapInArrow(run, schema)
 
 
 def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
@@ -140,7 +141,7 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
         .join(quartiles, "band", "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
-        .select(*(c for c in measured.columns if c != "lang"), "base_failed", "kept")
+        .select(*(c for c in measured.columns if c not in ("lang", "text_hash")), "base_failed", "kept", "text_hash")
     )
 
 
@@ -150,4 +151,4 @@ def base_failed():
 
 def keep_good_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """The documents that pass the quality rules, all columns unchanged."""
-    return docs.join(judge_quality(docs, model).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return chosen_rows(docs, judge_quality(docs, model).where("kept"))

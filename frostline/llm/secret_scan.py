@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.llm.rows import text_hash
 from frostline.sources.tables import shared_work_dir
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -42,18 +43,23 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
 
 
 def located_matches(docs: DataFrame) -> DataFrame:
-    """One row per match with its code-point span, and one row without a kind for each document."""
+    """One row per match with its code-point span, and one row without a kind for each document.
+
+    Documents are told apart by ``doc_id`` and text; repeated rows count once.
+    """
     text = F.coalesce("text", F.lit(""))
     none = F.array(F.struct(F.lit("").alias("kind"), F.lit(0).alias("gap"), F.lit("").alias("value")))
-    per_kind = docs.select("doc_id", F.array(F.lit(""), *map(F.lit, PATTERNS)).alias("kinds"), F.array(none, *(_matches(text, p, k) for k, p in PATTERNS.items())).alias("found"))
+    per_kind = docs.select("doc_id", text_hash().alias("text_hash"), F.array(F.lit(""), *map(F.lit, PATTERNS)).alias("kinds"), F.array(none, *(_matches(text, p, k) for k, p in PATTERNS.items())).alias("found"))
     matches = (
-        per_kind.select("doc_id", F.explode("found").alias("found"))
-        .select("doc_id", F.posexplode("found").alias("n", "match"))
-        .select("doc_id", "n", "match.*")
+        per_kind.select("doc_id", "text_hash", F.explode("found").alias("found"))
+        .select("doc_id", "text_hash", F.posexplode("found").alias("n", "match"))
+        .select("doc_id", "text_hash", "n", "match.*")
+        .repartition("doc_id", "text_hash")
+        .distinct()
     )
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    return matches.select("doc_id", "kind", "value", (end - F.length("value")).alias("start"), end.alias("end"))
+    return matches.select("doc_id", "text_hash", "kind", "value", (end - F.length("value")).alias("start"), end.alias("end"))
 
 
 def randomness(value: Column) -> Column:
@@ -108,14 +114,14 @@ def discovery_threshold(scored: DataFrame, rate: float) -> float:
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
-    """All secrets of each document: ``doc_id`` and ``spans``, an array of (start, rank, kind, end).
+    """All secrets of each document: ``doc_id``, ``text_hash`` and ``spans``, an array of (start, rank, kind, end).
 
     Spans count code points, the end exclusive, and are sorted by start, then by the order of
     ``PATTERNS``.  ``assign``, ``access`` and ``hex`` are pattern matches; ``random`` spans pass the
     randomness tests and overlap none of the others.
 
-    A null or empty text has no secrets.  Each ``doc_id`` gives one row; its rows are expected to be
-    unique.  An empty table gives an empty result; other columns are ignored.
+    A null or empty text has no secrets.  Each distinct pair of ``doc_id`` (null included) and text gives
+    one row.  An empty table gives an empty result; other columns are ignored.
     """
     shared_work_dir(docs.sparkSession)
     value = F.col("value")
@@ -123,7 +129,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
         (F.col("kind") != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= MIN_ASSIGNED)
     )
     evidence = F.when(F.col("kind") == "random", randomness(value))
-    listed = located.select("doc_id", "kind", "start", "end", evidence.alias("evidence")).checkpoint()
+    listed = located.select("doc_id", "text_hash", "kind", "start", "end", evidence.alias("evidence")).checkpoint()
     candidates = listed.where("kind = 'random'")
     mean = candidates.agg(F.avg(F.col("end") - F.col("start"))).first()[0] or 1.0
     # A longer string carries more evidence: its p-value is divided by its length over the mean length.
@@ -131,7 +137,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
     weighted = F.when(F.col("evidence") > 0, weighted).otherwise(0.0)
     threshold = discovery_threshold(candidates.select(weighted.alias("evidence")), rate)
 
-    by_start = Window.partitionBy("doc_id").orderBy("start")
+    by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     known = F.col("kind").isin("assign", "access", "hex")
     before = F.max(F.when(known, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(known, F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
@@ -139,8 +145,8 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
     found = known | ((F.col("kind") == "random") & (weighted >= threshold) & alone)
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     return (
-        listed.select("doc_id", "kind", "start", "end", found.alias("found"))
-        .groupBy("doc_id")
+        listed.select("doc_id", "text_hash", "kind", "start", "end", found.alias("found"))
+        .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_list(F.when(F.col("found"), F.struct("start", rank.alias("rank"), "kind", "end")))).alias("spans"))
     )
 
@@ -159,7 +165,8 @@ def redact_secrets(docs: DataFrame, rate: float = 0.001, mark: str = "<secret>")
     ends = F.transform("spans", lambda s: s.end)
     # A span inside an earlier one is covered by it.
     outer = F.filter("spans", lambda s, i: (i == 0) | (F.array_max(F.slice(ends, 1, F.greatest(i, F.lit(1)))) <= s.start))
-    spans = found.select(F.col("doc_id").alias("__doc"), outer.alias("__spans"))
+    spans = found.select(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text_hash"), outer.alias("__spans"))
+    same = docs["doc_id"].eqNullSafe(spans["__doc"]) & (text_hash() == spans["__text_hash"])
     pieces = F.transform(
         F.sequence(F.lit(0), F.size("__spans")),
         lambda i: F.slice(
@@ -171,7 +178,7 @@ def redact_secrets(docs: DataFrame, rate: float = 0.001, mark: str = "<secret>")
     redacted = F.array_join(F.transform(pieces, lambda p: F.array_join(p, "")), mark)
     text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(redacted).alias("text")
     return (
-        docs.join(spans, F.col("doc_id") == F.col("__doc"), "left")
+        docs.join(spans, same, "left")
         .withColumn("__chars", F.when(F.col("__spans").isNotNull(), F.split("text", "")))
         .select(*(text if c == "text" else docs[c] for c in docs.columns))
     )
