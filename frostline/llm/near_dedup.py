@@ -37,6 +37,8 @@ MISS = 1e-6
 LEADER_ROUNDS = 2
 #: Shingles that a task remembers, about 32 MB.
 REMEMBERED = 1 << 22
+#: A set of shingles that more than one in so many rows have is looked up by broadcast; there can be no more such sets.
+OFTEN = 1000
 #: Classes of a bucket that a task compares with as many others at a time.
 TILE = 1024
 
@@ -299,7 +301,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sketches = stored(sketch(docs, size).withColumn("row", F.monotonically_increasing_id()), "sketches")
     classes = stored(
-        sketches.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("class_id"), F.min("doc_id").alias("least_id")),
+        sketches.where("set_id is not null").groupBy("set_id").agg(
+            F.min("row").alias("class_id"), F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n_rows")
+        ),
         "classes",
     )
     shown = sketches.select(F.col("row").alias("class_id"), "n_shingles", "signature", "words")
@@ -325,11 +329,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     linked = classes.join(groups, "class_id")
     least = linked.groupBy("group").agg(F.min("least_id").alias("component_id"))
     named = linked.join(least, "group").select("set_id", "component_id")
-    component = classes.join(named, "set_id", "left").select("set_id", F.coalesce("component_id", "least_id").alias("component_id"))
+    component = stored(
+        classes.join(named, "set_id", "left").select("set_id", "n_rows", F.coalesce("component_id", "least_id").alias("component_id")),
+        "components",
+    )
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
+    often = F.broadcast(component.where(F.col("n_rows") * OFTEN > sketches.count()).drop("n_rows"))
+    seldom = rows.where("set_id is not null").join(often, "set_id", "left_anti").join(component.drop("n_rows"), "set_id")
+    alone = rows.where("set_id is null").withColumn("component_id", F.col("doc_id"))
     return (
-        sketches.select("doc_id", "text_hash", "n_shingles", "set_id")
-        .join(component, "set_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        rows.join(often, "set_id")
+        .unionByName(seldom)
+        .unionByName(alone)
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
     )
 

@@ -136,9 +136,12 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
         & (F.col("band_docs") >= MIN_DOCS)
         & (outside(names[0], True, True) | outside(names[1], False, True) | outside(names[2], True, False))
     )
+    # A few languages hold most documents, so each band is copied for as many tasks as there can be.
+    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quartiles = quartiles.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return (
-        measured.withColumn("band", F.coalesce("lang", F.lit("")))
-        .join(quartiles, "band", "left")
+        measured.withColumns({"band": F.coalesce("lang", F.lit("")), "copy": F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(copies)).cast("int")})
+        .join(quartiles, ["band", "copy"], "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
         .select(*(c for c in measured.columns if c not in ("lang", "text_hash")), "base_failed", "kept", "text_hash")
