@@ -326,6 +326,8 @@ def exposure_points(view: DataFrame, cargo=None, bodies=None, levels=None) -> Da
 
 
 PAGE_SIZE = 15
+#: A page that ends within so many rows is found without numbering all of them.
+TOP_ROWS = 10_000
 
 DETAIL_COLUMNS = [
     "risk_id",
@@ -348,9 +350,10 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
     """Filtered rows, most severe first and numbered; one page of fifteen when ``page`` is given.
 
     Without a page every row is numbered (a distributed sort, see
-    ``number_rows``).  A page is a top-k by definition: Spark keeps the best
-    ``15 * (page + 1)`` rows per task and merges them, and only those rows are
-    numbered, so a page costs one pass over the data and no full sort.
+    ``number_rows``).  For a page that ends within the first ``TOP_ROWS`` rows
+    Spark keeps the best rows of each task and merges them, and only those are
+    numbered: one pass over the data and no full sort.  A later page is cut
+    from the distributed numbering, so that no task gathers all rows before it.
     """
     if page is not None and page < 0:
         raise ValueError(f"page numbers start at 0, got {page}")
@@ -359,9 +362,11 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
     )
     if page is None:
         return number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
-    first = PAGE_SIZE * page + 1
-    top = rows.orderBy(*severity_order()).limit(PAGE_SIZE * (page + 1))
-    # At most one page per page index, so this window sees a bounded number of rows.
+    first, last = PAGE_SIZE * page + 1, PAGE_SIZE * (page + 1)
+    if last > TOP_ROWS:
+        return number_rows(rows, severity_order()).where(F.col("position").between(first, last)).select(*DETAIL_COLUMNS)
+    top = rows.orderBy(*severity_order()).limit(last)
+    # This window sees at most TOP_ROWS rows.
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*severity_order())).cast("long"))
     return numbered.where(F.col("position") >= first).select(*DETAIL_COLUMNS)
 

@@ -114,7 +114,7 @@ def test_empty_filter_lists_mean_no_filter(spark, view):
     assert dashboard.filter_assessments(m.risk_view, levels=[], warehouses=None).count() == len(all_rows)
 
 
-def test_action_list_and_detail_follow_severity_order(spark, view):
+def test_action_list_and_detail_follow_severity_order(spark, view, monkeypatch):
     m, all_rows = view
     levels = ["Moderate", "High", "Very High", "Low"]
     acts = dashboard.action_list(m.risk_view, levels=levels).orderBy("position").collect()
@@ -129,6 +129,11 @@ def test_action_list_and_detail_follow_severity_order(spark, view):
     page = dashboard.assessment_detail(m.risk_view, page=2).orderBy("position").collect()
     ordered = sorted(all_rows, key=lambda r: (-risk.LEVELS.index(r["risk_level"]), r["risk_id"]))
     assert [r["risk_id"] for r in page] == [r["risk_id"] for r in ordered[30:45]]
+    late = len(ordered) // dashboard.PAGE_SIZE - 1
+    monkeypatch.setattr(dashboard, "TOP_ROWS", 15)
+    page = dashboard.assessment_detail(m.risk_view, page=late).orderBy("position").collect()
+    assert [r["risk_id"] for r in page] == [r["risk_id"] for r in ordered[15 * late : 15 * late + 15]]
+    assert [r["position"] for r in page] == list(range(15 * late + 1, 15 * late + 1 + len(page)))
 
 
 def test_headline_with_level_filter(spark, view):
