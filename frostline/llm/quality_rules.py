@@ -34,6 +34,8 @@ MIN_DOCS = 50
 #: A band reaches this many interquartile ranges beyond the quartiles; wider for short texts.
 REACH = 3.0
 FULL_TOKENS = 512
+#: The least reach for each measure, so that texts much alike do not narrow a band to themselves.
+MIN_REACH = {"chars_per_token": 0.3, "fallback_share": 0.03, "entropy": 0.3}
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -110,16 +112,18 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     ``base_failed`` is true for fewer than ``MIN_WORDS`` words or more than ``MAX_REPEATED`` percent
     repeated ones.  ``kept`` is false then, or when a token measure leaves the band of the document's
     ``lang``: characters per token on either side, fallback share above, entropy below.  Bands come
-    from the quartiles over all documents of the language.  ``model`` is the content of a
+    from the quartiles over the distinct texts of the language.  ``model`` is the content of a
     sentencepiece model with byte fallback.
 
     A null text counts as empty and fails; documents without a language share one band.  Every row
     gives a row, repeated ones too, and an empty table gives none.
     """
     measured = stored(measure(docs, model), "quality-measures")
-    names = ("chars_per_token", "fallback_share", "entropy")
+    names = tuple(MIN_REACH)
     judged = measured.where(~base_failed() & (F.col("n_tokens") >= MIN_TOKENS))
-    quartiles = judged.groupBy(F.coalesce("lang", F.lit("")).alias("band")).agg(
+    # Copies count once: they say nothing about how much the texts of a language vary.
+    texts = judged.select(F.coalesce("lang", F.lit("")).alias("band"), "text_hash", *names).distinct()
+    quartiles = texts.groupBy("band").agg(
         F.count(F.lit(1)).alias("band_docs"),
         *(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_quartiles") for c in names),
     )
@@ -127,7 +131,7 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     def outside(name: str, low: bool, high: bool):
         first, third = F.col(f"{name}_quartiles")[0], F.col(f"{name}_quartiles")[1]
         # Measures of short texts vary more, with the root of their length.
-        reach = REACH * (third - first) * F.sqrt(F.greatest(F.lit(1.0), FULL_TOKENS / F.greatest("n_tokens", F.lit(1))))
+        reach = F.greatest(REACH * (third - first), F.lit(MIN_REACH[name])) * F.sqrt(F.greatest(F.lit(1.0), FULL_TOKENS / F.greatest("n_tokens", F.lit(1))))
         below, above = F.col(name) < first - reach, F.col(name) > third + reach
         return below | above if low and high else below if low else above
 
