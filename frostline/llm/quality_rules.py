@@ -2,18 +2,22 @@
 
 A public vocabulary with byte fallback tells how ordinary a text is: characters per token, the share
 of tokens that are single fallback bytes, and the entropy of its tokens.  Each language's own
-documents set the bands outside of which a text is rejected.
+documents set the bands outside of which a text is rejected; a language with few documents takes the
+bands of its script.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.byte_bpe import segments
@@ -28,7 +32,8 @@ WINDOW = 5
 
 #: Tokens over which entropy is measured at a time, so that it does not depend on the text's length.
 ENTROPY_TOKENS = 128
-#: Texts with fewer tokens, and languages with fewer documents, are not judged by bands.
+#: Texts with fewer tokens set no band where there are longer ones, and languages with fewer such texts
+#: are judged by the band of their script.
 MIN_TOKENS = 64
 MIN_DOCS = 50
 #: A band reaches this many interquartile ranges beyond the quartiles; wider for short texts.
@@ -63,6 +68,22 @@ def word_statistics(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), repeated_words(words)
 
 
+@lru_cache(1 << 16)
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "").partition(" ")[0]
+
+
+def main_script(text: str) -> str:
+    """The script of most letters of a text, as Unicode names it; ``LATIN`` when there are none."""
+    if text.isascii():
+        return "LATIN"
+    scripts = Counter()
+    for char, n in Counter(text).items():
+        if char.isalpha():
+            scripts[_script(char)] += n
+    return min(scripts, key=lambda s: (-scripts[s], s), default="LATIN")
+
+
 def token_entropy(ids: np.ndarray) -> float:
     """Mean entropy in bits of the tokens within consecutive windows of ``ENTROPY_TOKENS``."""
     size = min(ENTROPY_TOKENS, len(ids))
@@ -76,11 +97,11 @@ def token_entropy(ids: np.ndarray) -> float:
 
 
 def measure(docs: DataFrame, model: bytes) -> DataFrame:
-    """Word statistics and token measures of every document, with its language."""
+    """Word statistics and token measures of every document, with its language and script."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary file, under 1 MB
     schema = (
         f"doc_id {dict(docs.dtypes)['doc_id']}, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, n_tokens long, chars_per_token double, fallback_share double, entropy double"
+        "n_repeat_words long, n_tokens long, chars_per_token double, fallback_share double, entropy double, script string"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +116,9 @@ def measure(docs: DataFrame, model: bytes) -> DataFrame:
 
         for batch in batches:
             texts = (t.as_py() or "" for t in batch["text"])
-            rows = [(*word_statistics(t), *tokens(t)) for t in texts]
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 9
-            kinds = [pa.int64()] * 6 + [pa.float64()] * 3
+            rows = [(*word_statistics(t), *tokens(t), main_script(t)) for t in texts]
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 10
+            kinds = [pa.int64()] * 6 + [pa.float64()] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["lang"], batch["text_hash"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 [part.split()[0] for part in schema.split(", ")],
@@ -112,46 +133,62 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     ``base_failed`` is true for fewer than ``MIN_WORDS`` words or more than ``MAX_REPEATED`` percent
     repeated ones.  ``kept`` is false then, or when a token measure leaves the band of the document's
     ``lang``: characters per token on either side, fallback share above, entropy below.  Bands come
-    from the quartiles over the distinct texts of the language.  ``model`` is the content of a
-    sentencepiece model with byte fallback.
+    from the quartiles over the distinct texts of the language or, when it has fewer than ``MIN_DOCS``,
+    of the script that most of its texts are in.  ``model`` is the content of a sentencepiece model with
+    byte fallback.
 
     A null text counts as empty and fails; documents without a language share one band.  Every row
     gives a row, repeated ones too, and an empty table gives none.
     """
     measured = stored(measure(docs, model), "quality-measures")
-    names = tuple(MIN_REACH)
-    judged = measured.where(~base_failed() & (F.col("n_tokens") >= MIN_TOKENS))
-    # Copies count once: they say nothing about how much the texts of a language vary.
-    texts = judged.select(F.coalesce("lang", F.lit("")).alias("band"), "text_hash", *names).distinct()
-    quartiles = texts.groupBy("band").agg(
-        F.count(F.lit(1)).alias("band_docs"),
-        *(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_quartiles") for c in names),
-    )
+    # A copy for as many tasks as there can be, since a few languages hold most documents.
+    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = language_bands(measured).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
-    def outside(name: str, low: bool, high: bool):
-        first, third = F.col(f"{name}_quartiles")[0], F.col(f"{name}_quartiles")[1]
+    def outside(name: str, value: Column, low: bool, high: bool) -> Column:
+        first, third = F.col(f"quartiles.{name}")[0], F.col(f"quartiles.{name}")[1]
         # Measures of short texts vary more, with the root of their length.
         reach = F.greatest(REACH * (third - first), F.lit(MIN_REACH[name])) * F.sqrt(F.greatest(F.lit(1.0), FULL_TOKENS / F.greatest("n_tokens", F.lit(1))))
-        below, above = F.col(name) < first - reach, F.col(name) > third + reach
+        below, above = value < first - reach, value > third + reach
         return below | above if low and high else below if low else above
 
     unusual = (
-        (F.col("n_tokens") >= MIN_TOKENS)
-        & (F.col("band_docs") >= MIN_DOCS)
-        & (outside(names[0], True, True) | outside(names[1], False, True) | outside(names[2], True, False))
+        outside("chars_per_token", F.col("chars_per_token"), True, True)
+        | outside("fallback_share", F.col("fallback_share"), False, True)
+        | outside("entropy", missing_entropy(), False, True)
     )
-    # A few languages hold most documents, so each band is copied for as many tasks as there can be.
-    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quartiles = quartiles.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     return (
         measured.withColumns({"band": F.coalesce("lang", F.lit("")), "copy": F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(copies)).cast("int")})
-        .join(quartiles, ["band", "copy"], "left")
+        .join(bands, ["band", "copy"], "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
-        .select(*(c for c in measured.columns if c not in ("lang", "text_hash")), "base_failed", "kept", "text_hash")
+        .select(*(c for c in measured.columns if c not in ("lang", "script", "text_hash")), "base_failed", "kept", "text_hash")
     )
 
 
+def language_bands(measured: DataFrame) -> DataFrame:
+    """The ``quartiles`` of each measure that the texts of a language (``band``) are held against."""
+    long = F.col("n_tokens") >= MIN_TOKENS
+    values = {name: F.col(name) for name in MIN_REACH} | {"entropy": missing_entropy()}
+
+    def quartiles(value: Column) -> Column:
+        of = lambda x: F.percentile_approx(x, [0.25, 0.75], 1000)
+        return F.coalesce(of(F.when(long, value)), of(value))
+
+    every = F.struct(*(quartiles(value).alias(name) for name, value in values.items())).alias("quartiles")
+    # Copies count once: they say nothing about how much the texts of a language vary.
+    good = measured.where(~base_failed()).select(F.coalesce("lang", F.lit("")).alias("band"), "script", "text_hash", "n_tokens", *MIN_REACH)
+    languages = good.distinct().groupBy("band").agg(F.count(F.when(long, 1)).alias("n"), F.mode("script", True).alias("script"), every)
+    scripts = good.drop("band").distinct().groupBy("script").agg(every).withColumnRenamed("quartiles", "of_script")
+    own = F.when(F.col("n") >= MIN_DOCS, F.col("quartiles")).otherwise(F.col("of_script"))
+    return languages.join(scripts, "script").select("band", own.alias("quartiles"))
+
+
+def missing_entropy() -> Column:
+    """What the entropy lacks to that of as many different tokens, which a short text cannot exceed."""
+    return F.log2(F.greatest(F.lit(1), F.least("n_tokens", F.lit(ENTROPY_TOKENS)))) - F.col("entropy")
+
+
 def base_failed():
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
 
