@@ -4,7 +4,8 @@ Everything runs as column expressions.  A string that no pattern names is judged
 its characters: how evenly they use the alphabet of the inferred encoding, how often the kind of
 character changes (runs), and whether neighbouring characters correlate.  The null hypothesis is an
 ordinary identifier or word, so a small p-value speaks for a random string; a false-discovery
-threshold over all candidates of the corpus, weighted by length, decides which are reported.
+threshold, weighted by length, decides which are reported.  It is set for each family of candidates
+on its own, so that the many long words of a corpus do not raise the bar for long keys with digits.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from frostline.sources.tables import shared_work_dir
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+"
 #: In the order in which spans with the same start are listed.
 PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": CANDIDATE}
 MIN_ASSIGNED = 12
+#: Characters from which on a candidate belongs to the families of long ones.
+LONG = 20
 
 #: Chance that two characters of an ordinary string agree, by inferred encoding.
 TEXT_AGREEMENT = {"hex": 0.15, "base32": 0.075, "base64": 0.065}
@@ -31,9 +34,8 @@ TEXT_CHANGE = 0.15
 MAX_CORRELATION = 3.3
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
-    """The matches of a pattern in order, each with the length of the text since the match before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _matches(text: Column, found: Column, pattern: str, kind: str) -> Column:
+    """The matches ``found`` of a pattern in order, each with the length of the text since the match before it."""
     gaps = F.split(text, pattern, -1)
     rows = F.transform(
         F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap")),
@@ -49,9 +51,12 @@ def located_matches(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     none = F.array(F.struct(F.lit("").alias("kind"), F.lit(0).alias("gap"), F.lit("").alias("value")))
-    per_kind = docs.select("doc_id", text_hash().alias("text_hash"), F.array(F.lit(""), *map(F.lit, PATTERNS)).alias("kinds"), F.array(none, *(_matches(text, p, k) for k, p in PATTERNS.items())).alias("found"))
+    # Matches are columns of their own, so that each pattern is searched once and not at every mention.
+    searched = docs.select("doc_id", text_hash().alias("text_hash"), text.alias("text"), *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()))
+    per_kind = searched.select("doc_id", "text_hash", F.array(none, *(_matches(F.col("text"), F.col(k), p, k) for k, p in PATTERNS.items())).alias("found"))
     matches = (
-        per_kind.select("doc_id", "text_hash", F.explode("found").alias("found"))
+        # Outer, since else a filter for empty arrays is put before it, which searches every text again.
+        per_kind.select("doc_id", "text_hash", F.explode_outer("found").alias("found"))
         .select("doc_id", "text_hash", F.posexplode("found").alias("n", "match"))
         .select("doc_id", "text_hash", "n", "match.*")
         .repartition("doc_id", "text_hash")
@@ -97,20 +102,28 @@ def randomness(value: Column) -> Column:
     return F.when(sequence | (z <= 0), 0.0).otherwise(z * z / 2 + F.log(F.lit(2.0)))
 
 
-def discovery_threshold(scored: DataFrame, rate: float) -> float:
-    """The evidence from which on candidates count as found, at a false-discovery rate of ``rate``.
+def family(value: Column) -> Column:
+    """0 to 3: whether a candidate is long, and whether it has digits."""
+    return F.when(F.length(value) >= LONG, 2).otherwise(0) + F.when(value.rlike("[0-9]"), 1).otherwise(0)
+
+
+def discovery_thresholds(scored: DataFrame, rate: float) -> dict[int, float]:
+    """By family, the evidence from which on candidates count as found, at a false-discovery rate of ``rate``.
 
     The step-up rule of Benjamini and Hochberg over counts in steps of 0.05 of the evidence, at most
-    2,000 rows whatever the number of candidates.  Infinite when no candidate qualifies.
+    2,000 rows a family whatever the number of candidates.  Infinite when no candidate qualifies.
     """
-    steps = scored.groupBy(F.least(F.floor(F.col("evidence") * 20), F.lit(2000)).alias("step")).count().collect()
-    total, above, threshold = sum(r["count"] for r in steps), 0, float("inf")
-    for row in sorted(steps, key=lambda r: -r["step"]):
-        above += row["count"]
-        evidence = row["step"] / 20
-        if 2.718281828459045 ** -evidence <= rate * above / total:
-            threshold = evidence
-    return threshold
+    steps = scored.groupBy("family", F.least(F.floor(F.col("evidence") * 20), F.lit(2000)).alias("step")).count().collect()
+    thresholds = {}
+    for kind in {r["family"] for r in steps}:
+        own = sorted((r for r in steps if r["family"] == kind), key=lambda r: -r["step"])
+        total, above, thresholds[kind] = sum(r["count"] for r in own), 0, float("inf")
+        for row in own:
+            above += row["count"]
+            evidence = row["step"] / 20
+            if 2.718281828459045 ** -evidence <= rate * above / total:
+                thresholds[kind] = evidence
+    return thresholds
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
@@ -129,20 +142,21 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
         (F.col("kind") != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= MIN_ASSIGNED)
     )
     evidence = F.when(F.col("kind") == "random", randomness(value))
-    listed = located.select("doc_id", "text_hash", "kind", "start", "end", evidence.alias("evidence")).checkpoint()
+    listed = located.select("doc_id", "text_hash", "kind", "start", "end", evidence.alias("evidence"), family(value).alias("family")).checkpoint()
     candidates = listed.where("kind = 'random'")
-    mean = candidates.agg(F.avg(F.col("end") - F.col("start"))).first()[0] or 1.0
+    means = {r["family"]: r["mean"] for r in candidates.groupBy("family").agg(F.avg(F.col("end") - F.col("start")).alias("mean")).collect()}
+    of_family = lambda values: F.element_at(F.array(*(F.lit(float(values.get(i, 1.0))) for i in range(4))), F.col("family") + 1)
     # A longer string carries more evidence: its p-value is divided by its length over the mean length.
-    weighted = F.greatest(F.lit(0.0), F.col("evidence") + F.log((F.col("end") - F.col("start")) / mean))
+    weighted = F.greatest(F.lit(0.0), F.col("evidence") + F.log((F.col("end") - F.col("start")) / of_family(means)))
     weighted = F.when(F.col("evidence") > 0, weighted).otherwise(0.0)
-    threshold = discovery_threshold(candidates.select(weighted.alias("evidence")), rate)
+    thresholds = discovery_thresholds(candidates.select("family", weighted.alias("evidence")), rate)
 
     by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     known = F.col("kind").isin("assign", "access", "hex")
     before = F.max(F.when(known, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(known, F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
     alone = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
-    found = known | ((F.col("kind") == "random") & (weighted >= threshold) & alone)
+    found = known | ((F.col("kind") == "random") & (weighted >= of_family(thresholds)) & alone)
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     return (
         listed.select("doc_id", "text_hash", "kind", "start", "end", found.alias("found"))
