@@ -1,6 +1,7 @@
 """Packing documents into training sequences next to documents that share their rare tokens.
 
-Documents are tokenised once and dealt into shards of bounded size.  Each shard has an inverted index
+Documents are tokenised once, sorted by a sketch of their rare tokens, and cut in that order into
+shards of bounded size, so that similar ones meet wherever they lie in the input.  Each shard has an inverted index
 with BM25 weights; the first document of a window is the query, and the best unused documents fill
 the window.  Token frequencies for the weights are counted over the whole corpus.
 """
@@ -24,6 +25,8 @@ WINDOW = 1024
 SHARD_TOKENS = 1 << 21
 #: Tokens of a document that make up its query, the rarest in the corpus.
 QUERY_TOKENS = 16
+#: Tokens in the sketch that documents are sorted by; each further one splits those that share the ones before.
+SKETCH_TOKENS = 4
 K1, B = 1.2, 0.75
 
 
@@ -67,6 +70,33 @@ def token_documents(tokens: DataFrame) -> dict[int, int]:
     return {r["token"]: r["n"] for r in counted.collect()}
 
 
+def sorted_by_sketch(tokens: DataFrame, total: np.ndarray, rarity: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``ids`` with documents that share rare tokens next to each other.
+
+    A sketch is a weighted MinHash: each of its tokens is the document's first one in a random order in
+    which rare tokens tend to come early, so two documents agree in it the more often the more rare
+    tokens they share.  Tokens of a single document come last.
+    """
+    weight = np.where(total > 1, np.square(rarity), 1e-12)
+    draws = np.random.default_rng(0).exponential(size=(SKETCH_TOKENS, len(total))) / weight
+    shared = tokens.sparkSession.sparkContext.broadcast(draws.argsort(axis=1).argsort(axis=1).astype(np.uint32))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["ids"].to_pylist()
+            if not texts:
+                continue
+            ids = np.frombuffer(b"".join(texts), "<u4")
+            starts = np.cumsum([0, *(len(t) // 4 for t in texts[:-1])])
+            first = np.stack([np.minimum.reduceat(place[ids], starts) for place in shared.value], axis=1).astype(">u4")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array([f.tobytes() for f in first], pa.binary())], ["doc_id", "ids", "sketch"])
+
+    sketched = tokens.mapInArrow(run, f"doc_id {dict(tokens.dtypes)['doc_id']}, ids binary, sketch binary")
+    # The row number lets copies, whose sketches are equal, go to several partitions.
+    order = ["sketch", "row"]
+    return sketched.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
 class ShardIndex:
     """An inverted index over the documents of one shard."""
 
@@ -166,4 +196,4 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW) -> DataF
         if shard:
             yield from packed(doc_ids, shard)
 
-    return tokens.mapInArrow(run, schema)
+    return sorted_by_sketch(tokens, total, rarity).mapInArrow(run, schema)
