@@ -10,9 +10,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents per language that a dictionary is made from, and characters taken from each.
+#: Distinct texts per language that a dictionary is made from, and characters taken from each, in so many pieces.
 SAMPLE_DOCS = 200
 SAMPLE_CHARS = 600
+SAMPLE_PIECES = 6
 #: Bytes compressed at a time, so that a long text is judged by the dictionary and not by itself.
 BLOCK = 2048
 LEVEL = 3
@@ -31,20 +32,19 @@ def letters(text: str) -> str:
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang`` of the labelled documents.
 
-    Learned from a bounded sample: the ``SAMPLE_DOCS`` documents of each language that come first by
-    a hash of their id, and up to ``SAMPLE_CHARS`` characters of each.  Rows without a language or
-    text are left out.
+    Learned from a bounded sample: the ``SAMPLE_DOCS`` distinct texts of each language that come first by
+    their hash, and up to ``SAMPLE_CHARS`` characters of each, in pieces spread over its whole length.
+    Rows without a language or text are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_DOCS)
-        .select("doc_id")
-    )
-    sample = labelled.where("lang is not null").join(chosen, "doc_id", "left_semi")
-    rows = sample.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("lang", F.xxhash64("doc_id"), "doc_id").collect()
+    known = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("text_hash"), "text")
+    order = Window.partitionBy("lang").orderBy("text_hash")
+    chosen = known.select("lang", "text_hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    starts = [F.floor((F.length("text") - size) * i / (SAMPLE_PIECES - 1)).cast("int") + 1 for i in range(SAMPLE_PIECES)]
+    pieces = F.concat_ws(" ", *(F.substring("text", start, size) for start in starts))
+    part = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(pieces)
+    sample = known.join(chosen, ["lang", "text_hash"], "left_semi").groupBy("lang", "text_hash").agg(F.min(part).alias("text"))
+    rows = sample.orderBy("lang", "text_hash").collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(letters(row["text"]))
