@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from frostline.llm import (
     byte_bpe,
+    collocations,
     exact_dedup,
+    fill_in_middle,
     language_id,
     line_dedup,
     near_dedup,
@@ -17,6 +19,7 @@ from frostline.llm import (
     quality_ranking,
     quality_rules,
     secret_scan,
+    vector_search,
 )
 
 
@@ -103,3 +106,28 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For each document, the group of texts that share 80 percent of their two-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), size=2, percent=80)
+
+
+def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    found = vector_search.highest_inner_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """A fill-in-the-middle example of each document, and the text restored from it."""
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return fill_in_middle.fill_in_middle(read_table(spark, root, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored_text(F.col("form"), F.col("output"))).alias("restored_sha256"),
+    )
