@@ -185,6 +185,20 @@ def forecast_batch(responses: DataFrame, report: DedupeReport | None = None) ->
     return kept.select("location_id", "forecast_date", "seq", *FORECAST_COLUMNS)
 
 
+def resolve_places(responses: DataFrame, locations_now: DataFrame) -> DataFrame:
+    """The stored site id of each (city, state) that the responses name: the lowest that matches exactly.
+
+    ``matches`` counts the candidates; a place without any, or with a null name, has a null id.
+    """
+    named = responses.select("city", "state").distinct()
+    sites = locations_now.select(F.col("city").alias("_city"), F.col("state").alias("_state"), "location_id")
+    found = named.join(sites, (F.col("city") == F.col("_city")) & (F.col("state") == F.col("_state")), "left")
+    return found.groupBy("city", "state").agg(
+        F.min("location_id").alias("location_id"),
+        F.count("location_id").cast("long").alias("matches"),
+    )
+
+
 def repeated_dates(rows: DataFrame) -> DataFrame:
     """Steps whose local date already occurs at an earlier step of the same response.
 

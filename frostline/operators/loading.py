@@ -2,9 +2,8 @@
 
 A (site, date) is written once and never revised; a day counts as assessed as
 soon as it has any assessment, so a rerun finishes an interrupted load and a
-second run over the same input adds nothing.  New surrogate ids continue
-above the stored maximum, dense and distinct, numbered without a sort or a
-single-task window (see ``ordering.number_rows``).
+second run over the same input adds nothing.  New surrogate ids are distinct
+and lie above every stored one.
 """
 
 from __future__ import annotations
@@ -12,11 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.ordering import number_rows
-from frostline.sources import schemas
 
-FORECAST_LAYOUT = [f.name for f in schemas.DAILY_FORECASTS.fields]
-ASSESSMENT_LAYOUT = [f.name for f in schemas.RISK_ASSESSMENTS.fields]
 DAY = ["location_id", "forecast_date"]
 
 
@@ -38,27 +33,18 @@ def new_forecast_days(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(known, DAY, "left_anti")
 
 
-def next_ids(rows: DataFrame, stored: DataFrame, id_col: str, order: list[str] | None = None) -> DataFrame:
-    """Give rows distinct consecutive ids above every stored id.
+def with_next_ids(rows: DataFrame, last: int, id_column: str) -> DataFrame:
+    """Give rows distinct ids above ``last``, in the task that writes them: no count, sort or second pass.
 
-    With ``order`` (a total order) ids increase along it; without, each row
-    gets a distinct id without a global sort, which is all an append needs.
+    Ids of one write lie 2 ** 33 apart from task to task, so they leave gaps; a write
+    of a thousand tasks uses up a millionth of the range of a long.
     """
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).scalar()
-    numbered = number_rows(rows, [F.col(c).asc_nulls_first() for c in order] if order else None, "_pos")
-    return numbered.withColumn(id_col, (top + F.col("_pos")).cast("long")).drop("_pos")
+    return rows.withColumn(id_column, F.lit(last + 1) + F.monotonically_increasing_id())
 
 
-def with_forecast_ids(new_days: DataFrame, stored: DataFrame) -> DataFrame:
-    rows = new_days.select(*[c for c in FORECAST_LAYOUT if c != "forecast_id"])
-    return next_ids(rows, stored, "forecast_id").select(*FORECAST_LAYOUT)
+def unassessed_forecasts(forecasts: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Forecast days with no assessment at all (a partly graded day counts as done).
 
-
-def unassessed_forecasts(forecasts: DataFrame, assessments: DataFrame) -> DataFrame:
-    """Stored forecast days with no assessment at all (a partly graded day counts as done)."""
-    assessed = assessments.select(*DAY)
-    return forecasts.join(assessed, DAY, "left_anti")
-
-
-def with_risk_ids(graded: DataFrame, stored: DataFrame) -> DataFrame:
-    return next_ids(graded, stored, "risk_id").select(*ASSESSMENT_LAYOUT)
+    Both sides need only site and date; ``assessed`` may be the assessments or an index of their days.
+    """
+    return forecasts.join(assessed.select(*DAY), DAY, "left_anti")

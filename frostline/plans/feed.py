@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from frostline.operators import audits, ingest
+from frostline.plans.loads import record_counts
 from frostline.plans.model import Model
-from frostline.sources.tables import shared_work_dir
+from frostline.sources.tables import TableStore, shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,16 @@ def normalize_forecast(spark: SparkSession, root: str) -> DataFrame:
     return Model(spark, root).forecast_rows
 
 
-def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
-    """One forecast row per site and date, the first in landing order; logs how many rows were dropped.
+def dedupe_keep_first(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """One forecast row per site and date, the first in landing order; reports how many rows were dropped.
 
-    The result is computed once, into a checkpoint; the counts ride on that job.
+    The result is computed once, into a checkpoint; the counts ride on that job.  They are
+    logged and go to ``loads.job_counts`` of ``store`` (a fresh one unless given).
     """
     shared_work_dir(spark)
     report = ingest.DedupeReport()
     kept = ingest.dedupe_keep_first(Model(spark, root).forecast_rows, report).checkpoint()
+    record_counts(store or TableStore.fresh(spark, root), "dedupe_keep_first", dropped=report.dropped)
     log.info("forecast rows: %d dropped for an earlier one of the same site and date", report.dropped)
     return kept
 
@@ -44,13 +46,7 @@ def resolve_location(spark: SparkSession, root: str) -> DataFrame:
     """
     shared_work_dir(spark)
     m = Model(spark, root)
-    named = m.responses.select("city", "state").distinct()
-    sites = m.locations_now.select(F.col("city").alias("_city"), F.col("state").alias("_state"), "location_id")
-    found = named.join(sites, (F.col("city") == F.col("_city")) & (F.col("state") == F.col("_state")), "left")
-    resolved = found.groupBy("city", "state").agg(
-        F.min("location_id").alias("location_id"),
-        F.count("location_id").cast("long").alias("matches"),
-    ).checkpoint()
+    resolved = ingest.resolve_places(m.responses, m.locations_now).checkpoint()
     if unmatched := resolved.where("matches = 0").count():
         log.critical("places: %d named in the feed match no stored site", unmatched)
     return resolved

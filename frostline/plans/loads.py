@@ -8,7 +8,9 @@ return the rows they wrote, read back from storage.
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +21,8 @@ from pyspark.sql import types as T
 from frostline.operators import ingest, loading, quality, scoring, seeds
 from frostline.plans.model import Model
 from frostline.sources import schemas
-from frostline.sources.tables import Tables, TableStore
+from frostline.sources.day_index import last_id, stored_days
+from frostline.sources.tables import Tables, TableStore, by_date, path_exists, shared_work_dir, write_text
 
 log = logging.getLogger(__name__)
 
@@ -45,30 +48,72 @@ def land_batch(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def refresh_dimensions(store: TableStore, seed_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace each dimension with its current seed rows and the bridge with its distinct pairs."""
-    written = {}
-    for name in DIMENSIONS:
-        key = schemas.SEED_KEYS[name]
-        written[name] = store.replace(name, seeds.current_rows(seed_tables[name], key))
-    written["warehouse_cargo"] = store.replace("warehouse_cargo", seeds.distinct_pairs(seed_tables["warehouse_cargo"]))
-    return written
+    """Replace each dimension with its current seed rows and the bridge with its distinct pairs.
+
+    The code lookup keeps stored rows that no seed line describes: placeholders added by earlier loads.
+    """
+    current = {name: seeds.current_rows(seed_tables[name], schemas.SEED_KEYS[name]) for name in DIMENSIONS}
+    seeded = current["weather_codes"]
+    extra = store.read("weather_codes").join(seeded.select("weather_code_id"), "weather_code_id", "left_anti")
+    current["weather_codes"] = seeded.unionByName(extra)
+    current["warehouse_cargo"] = seeds.distinct_pairs(seed_tables["warehouse_cargo"])
+    return {name: store.replace(name, rows) for name, rows in current.items()}
 
 
 def add_placeholder_codes(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Append placeholder lookup rows for codes used by stored or incoming forecasts."""
-    in_use = store.read("daily_forecasts").select("weather_code_id").unionByName(batch.select("weather_code_id"))
-    lookup = store.read("weather_codes")
-    missing = seeds.placeholder_codes(in_use, lookup)
-    return store.append("weather_codes", missing)
+    """Append placeholder lookup rows for codes used by stored or incoming forecasts.
+
+    Codes of the stored history are looked up by the first load only: later rows were when they came in.
+    """
+    checked = f"{store.root}/weather_codes/history_checked"
+    in_use, first = batch.select("weather_code_id"), not path_exists(store.spark, checked)
+    if first:
+        in_use = in_use.unionByName(store.read("daily_forecasts").select("weather_code_id"))
+    written = store.append("weather_codes", seeds.placeholder_codes(in_use, store.read("weather_codes")))
+    if first:
+        write_text(store.spark, checked, "")
+    return written
+
+
+def append_history(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Append rows to a history table in one write by date, with ids above the stored ones, and index their days."""
+    id_column = schemas.FACT_IDS[name]
+    columns = schemas.TABLES[name].fieldNames()
+    rows = by_date(rows.select(*[c for c in columns if c != id_column]))
+    written = store.append(name, loading.with_next_ids(rows, last_id(store, name), id_column).select(*columns))
+    stored_days(store, name)
+    return written
+
+
+COUNTS = "job_counts"
+COUNTS_TYPE = T.StructType([
+    T.StructField("job", T.StringType()),
+    T.StructField("measure", T.StringType()),
+    T.StructField("value", T.LongType()),
+])
+
+
+def record_counts(store: TableStore, job: str, **counts: int) -> None:
+    """Add what a job did to the store's report table, which ``job_counts`` reads."""
+    lines = [json.dumps({"job": job, "measure": name, "value": n}) for name, n in counts.items()]
+    write_text(store.spark, f"{store.root}/{COUNTS}/{uuid.uuid4().hex}.json", "\n".join(lines))
+
+
+def job_counts(store: TableStore) -> DataFrame:
+    """What the jobs run against a store reported: ``job, measure, value``, one row per figure and run."""
+    return store.spark.read.schema(COUNTS_TYPE).json(f"{store.root}/{COUNTS}")
 
 
 def append_forecasts(store: TableStore, batch: DataFrame) -> tuple[DataFrame, int, int]:
-    """Append batch days not stored yet, with fresh ids; returns (rows written, inserted, skipped)."""
-    stored = store.read("daily_forecasts")
-    new = loading.with_forecast_ids(loading.new_forecast_days(batch, stored), stored)
-    written = store.append("daily_forecasts", new, sort_by="forecast_date")
+    """Append batch days not stored yet, with fresh ids; returns (rows written, inserted, skipped).
+
+    Only the stored files of the batch's dates are read.
+    """
+    new = loading.new_forecast_days(batch, store.read("daily_forecasts"))
+    written = append_history(store, "daily_forecasts", new)
     inserted = written.count()
     skipped = batch.count() - inserted
+    record_counts(store, "forecast_append", inserted=inserted, skipped=skipped)
     log.info("forecast days: %d inserted, %d already stored and skipped", inserted, skipped)
     return written, inserted, skipped
 
@@ -93,16 +138,23 @@ def advice_texts(store: TableStore) -> DataFrame:
 
 
 def append_assessments(
-    store: TableStore, warehouses_now: DataFrame, cargo_now: DataFrame, bridge: DataFrame
+    store: TableStore, warehouses_now: DataFrame, cargo_now: DataFrame, bridge: DataFrame, days: DataFrame | None = None
 ) -> DataFrame:
-    """Grade every stored forecast day without any assessment and append the grades in one write."""
-    actions = advice_texts(store)
-    forecasts = store.read("daily_forecasts")
-    stored = store.read("risk_assessments")
-    pending = loading.unassessed_forecasts(forecasts, stored)
+    """Grade every stored forecast day without any assessment and append the grades in one write.
+
+    With ``days`` (site and date) only those are looked at.  Which days are pending comes from
+    the day indexes of both tables; of the history, only the forecasts of those dates are read.
+    """
     pairs = seeds.valid_pairs(bridge, warehouses_now, cargo_now)
-    graded = scoring.build_assessments(pending, pairs, cargo_now, actions)
-    return store.append("risk_assessments", loading.with_risk_ids(graded, stored), sort_by="forecast_date")
+    stored = stored_days(store, "daily_forecasts").select(*loading.DAY)
+    pending = loading.unassessed_forecasts(stored, stored_days(store, "risk_assessments"))
+    pending = pending.join(pairs.select("location_id"), "location_id", "left_semi")
+    if days is not None:
+        pending = pending.join(days.select(*loading.DAY), loading.DAY, "left_semi")
+    shared_work_dir(store.spark)
+    pending = pending.checkpoint()
+    forecasts = loading.within_batch_dates(store.read("daily_forecasts"), pending).join(pending, loading.DAY, "left_semi")
+    return append_history(store, "risk_assessments", scoring.build_assessments(forecasts, pairs, cargo_now, advice_texts(store)))
 
 
 def repair_partial_days(
@@ -112,13 +164,12 @@ def repair_partial_days(
 
     Stored rows never change, and days without any grade are left to ``append_assessments``.
     """
-    stored = store.read("risk_assessments")
-    day, key = ["location_id", "forecast_date"], ["forecast_id", "warehouse_id", "cargo_type_id"]
-    begun = store.read("daily_forecasts").join(stored.select(*day).distinct(), day, "left_semi")
+    key = ["forecast_id", "warehouse_id", "cargo_type_id"]
+    begun = store.read("daily_forecasts").join(stored_days(store, "risk_assessments"), loading.DAY, "left_semi")
     pairs = seeds.valid_pairs(bridge, warehouses_now, cargo_now)
     graded = scoring.build_assessments(begun, pairs, cargo_now, advice_texts(store))
-    missing = graded.join(stored.select(*key), key, "left_anti")
-    return store.append("risk_assessments", loading.with_risk_ids(missing, stored), sort_by="forecast_date")
+    missing = graded.join(store.read("risk_assessments").select(*key), key, "left_anti")
+    return append_history(store, "risk_assessments", missing)
 
 
 def refresh_reports(store: TableStore, views: dict[str, DataFrame]) -> DataFrame:
@@ -205,10 +256,13 @@ def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rejected_responses(quarantined)
 
 
-def forecast_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append batch days whose site and date are not stored yet, each with a new id."""
+def forecast_append(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append batch days whose site and date are not stored yet, each with a new id.
+
+    Pass a store to keep the result; ``job_counts`` of it tells how many days were inserted and skipped.
+    """
     source = Tables(spark, root)
-    store = TableStore.fresh(spark, source=root)
+    store = store or TableStore.fresh(spark, source=root)
     batch = store.replace(BATCH, ingest.forecast_batch(source.forecast_responses))
     written, _, _ = append_forecasts(store, batch)
     return written

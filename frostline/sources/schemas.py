@@ -120,6 +120,9 @@ SEED_KEYS = {
     "warehouses": "warehouse_id",
 }
 
+# History tables, stored by date, with the id that each new row gets.
+FACT_IDS = {"daily_forecasts": "forecast_id", "risk_assessments": "risk_id"}
+
 TABLES: dict[str, T.StructType] = {
     "locations": LOCATIONS,
     "weather_codes": WEATHER_CODES,

@@ -7,14 +7,16 @@ source folder and adds to it without copying history.
 
 Store layout, per table::
 
-    <store>/<table>/g-<stamp>/base/     full replacement (dimensions), optional
-    <store>/<table>/g-<stamp>/delta/<token>/   appended rows, one folder per write
-
-The newest generation whose ``base`` finished (``_SUCCESS``) is current; before
-any replacement the source file is the base.  Appends add a new folder, and
-readers take only folders that hold ``_SUCCESS``, so a write that stopped
-part-way, even while its files were being committed, is never seen.  Nothing is
-ever deleted.
+    <store>/<table>/versions/<token>/rows/    a full version of the table
+    <store>/<table>/versions/<token>/merged   names of the appends that it stands for
+    <store>/<table>/writes/write=<token>/     appended rows, one folder per write
+
+A table is its newest finished version (the source file before there is one) and
+every finished append that this version does not stand for.  A folder counts as
+finished once it holds ``_SUCCESS``, so a write that stopped part-way is never
+seen.  An append that ends while a merge runs is in no list and stays.  Fact
+tables are partitioned by date in every folder, so a date filter prunes files
+before anything is read.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -22,15 +24,13 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from frostline.sources import schemas
 
-_INITIAL = "g-0000000000000"
-
-
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema."""
     schema = schema or schemas.TABLES[name]
@@ -76,6 +76,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step."""
+    fs, p = _jvm_path(spark, path)
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _jvm_path(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def _token() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -100,6 +116,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows dealt for a write by date: a small date goes to one file, a large one to files of the advisory size."""
+    return rows.hint("rebalance", "forecast_date").sortWithinPartitions("forecast_date", "location_id")
+
+
 class TableStore:
     """Stored tables: a read-only source folder plus everything later written to ``root``."""
 
@@ -114,15 +135,29 @@ class TableStore:
         return cls(spark, f"{shared_work_dir(spark)}/store-{_token()}", source)
 
     # -- reading ---------------------------------------------------------
-    def _generation(self, name: str) -> str:
-        for gen in reversed(list_dirs(self.spark, f"{self.root}/{name}")):
-            if gen.startswith("g-") and path_exists(self.spark, f"{self.root}/{name}/{gen}/base/_SUCCESS"):
-                return gen
-        return _INITIAL
+    def _finished(self, folder: str) -> bool:
+        return path_exists(self.spark, f"{folder}/_SUCCESS")
+
+    def version(self, name: str) -> str | None:
+        """The newest finished full version of a table, or None while the source is its base."""
+        versions = list_dirs(self.spark, f"{self.root}/{name}/versions")
+        return next((v for v in reversed(versions) if self._finished(f"{self.root}/{name}/versions/{v}/rows")), None)
 
     def replaced(self, name: str) -> bool:
         """Whether a full version of the table has been written and finished."""
-        return self._generation(name) != _INITIAL
+        return self.version(name) is not None
+
+    def _merged(self, name: str, version: str | None) -> list[str]:
+        return read_text(self.spark, f"{self.root}/{name}/versions/{version}/merged").split() if version else []
+
+    def parts(self, name: str) -> list[str]:
+        """What the table consists of now: ``source`` or a version, then each finished append beside it."""
+        version = self.version(name)
+        base = [f"versions/{version}"] if version else []
+        if not version and self.source and path_exists(self.spark, f"{self.source}/{name}.parquet"):
+            base = ["source"]
+        writes = set(list_dirs(self.spark, f"{self.root}/{name}/writes")) - set(self._merged(name, version))
+        return base + [f"writes/{w}" for w in sorted(writes) if self._finished(f"{self.root}/{name}/writes/{w}")]
 
     def _schema(self, name: str, schema: T.StructType | None) -> T.StructType:
         if schema is not None:
@@ -131,47 +166,54 @@ class TableStore:
             return schemas.without(schemas.TABLES[name], "line_no")
         return schemas.TABLES[name]
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current rows of a stored table (empty with its schema when it has none)."""
+    def read(self, name: str, schema: T.StructType | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The current rows of a stored table, or of some of its parts (empty with its schema when there are none)."""
         schema = self._schema(name, schema)
-        cols = [f.name for f in schema.fields]
-        gen = self._generation(name)
-        parts: list[DataFrame] = []
-        if gen == _INITIAL:
-            if self.source and path_exists(self.spark, f"{self.source}/{name}.parquet"):
-                source_schema = schemas.TABLES.get(name, schema)
-                parts.append(read_table(self.spark, self.source, name, source_schema).select(*cols))
-        else:
-            parts.append(self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{gen}/base"))
-        delta = f"{self.root}/{name}/{gen}/delta"
-        finished = [
-            f"{delta}/{write}" for write in list_dirs(self.spark, delta)
-            if path_exists(self.spark, f"{delta}/{write}/_SUCCESS")
-        ]
-        if finished:
-            parts.append(self.spark.read.schema(schema).parquet(*finished))
-        if not parts:
+        parts = self.parts(name) if parts is None else parts
+        home = f"{self.root}/{name}"
+        found = []
+        if "source" in parts:
+            found.append(read_table(self.spark, self.source, name, schemas.TABLES.get(name, schema)))
+        found += [self.spark.read.schema(schema).parquet(f"{home}/{p}/rows") for p in parts if p.startswith("versions/")]
+        if writes := [f"{home}/{p}" for p in parts if p.startswith("writes/")]:
+            found.append(self.spark.read.schema(schema).option("basePath", f"{home}/writes").parquet(*writes))
+        if not found:
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, [df.select(*schema.fieldNames()) for df in found])
 
     # -- writing ---------------------------------------------------------
-    def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, target: str) -> None:
+        writer = rows.write.mode("errorifexists")
+        if name in schemas.FACT_IDS:
+            writer = writer.partitionBy("forecast_date")
+        writer.parquet(target)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows in one write and return exactly the rows written, read back."""
-        gen = self._generation(name)
-        target = f"{self.root}/{name}/{gen}/delta/{_token()}"
-        if sort_by:
-            rows = rows.sortWithinPartitions(sort_by)
-        rows.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(rows.schema).parquet(target)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a full new version of a table; it becomes current once complete."""
-        target = f"{self.root}/{name}/g-{_token()}/base"
-        rows.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(rows.schema).parquet(target)
+        write = f"writes/write={_token()}"
+        self._write(name, rows, f"{self.root}/{name}/{write}")
+        return self.read(name, rows.schema, [write])
+
+    def replace(self, name: str, rows: DataFrame, parts: list[str] | None = None) -> DataFrame:
+        """Write a full new version of a table, in place of ``parts`` (all it has now); it becomes current once complete."""
+        parts = self.parts(name) if parts is None else parts
+        merged = self._merged(name, self.version(name)) + [p.removeprefix("writes/") for p in parts if p.startswith("writes/")]
+        version = f"versions/{_token()}"
+        write_text(self.spark, f"{self.root}/{name}/{version}/merged", "\n".join(merged))
+        self._write(name, rows, f"{self.root}/{name}/{version}/rows")
+        return self.read(name, rows.schema, [version])
+
+    def merge(self, name: str) -> DataFrame:
+        """Join a fact table's appends and its last version into one new version, with few files per date.
+
+        Readers keep the old parts until the new version is complete, and find the
+        same rows before and after.  Rows appended meanwhile stay beside it.  Without
+        anything to join, the current version is left as it is.
+        """
+        parts = self.parts(name)
+        if len(parts) == 1 and parts[0].startswith("versions/"):
+            return self.read(name, parts=parts)
+        return self.replace(name, by_date(self.read(name, parts=parts)), parts)
 
     def write_snapshot(self, name: str, rows: DataFrame, fmt: str = "csv") -> str:
         """Write a snapshot folder, replacing the previous snapshot of that name."""

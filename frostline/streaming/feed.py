@@ -123,12 +123,9 @@ def feed_for_source(store: TableStore, source) -> ForecastFeed:
 
 
 def appended_forecasts(store: TableStore) -> DataFrame:
-    """Forecast days the stream appended (rows beyond the source history)."""
-    stored = store.read("daily_forecasts")
-    if store.source is None:
-        return stored
-    base = store.spark.read.schema(schemas.DAILY_FORECASTS).parquet(f"{store.source}/daily_forecasts.parquet")
-    return stored.join(base.select("forecast_id"), "forecast_id", "left_anti")
+    """Forecast days that were appended to the store and not merged into a new version since."""
+    appends = [part for part in store.parts("daily_forecasts") if part.startswith("writes/")]
+    return store.read("daily_forecasts", parts=appends)
 
 
 def forecast_feed_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""A small made-up scenario for end-to-end tests: one site, five warehouses,
-five cargo types, twelve warehouse-cargo pairs and eight forecast days.
+"""A small made-up scenario for end-to-end tests: one site, four warehouses,
+three cargo types, eight warehouse-cargo pairs and eight forecast days.
 
-All names, places and values are invented for the tests.
+All names, places, limits and values are invented for the tests.
 """
 
 from __future__ import annotations
@@ -17,35 +17,38 @@ D = Decimal
 
 # Day n is 2025-06-0n; the columns are code, max temperature, humidity and precipitation.
 DAYS = [
-    (0, -0.40, 50.00, 0.00),
-    (1, 9.60, 55.00, 39.99),
-    (2, 39.20, 60.00, 40.00),
-    (3, 46.40, 70.00, 60.00),
-    (61, 56.41, 80.00, 79.99),
-    (95, 66.41, 95.01, 80.00),
-    (45, 15.00, 58.00, 100.00),
-    (56, 30.00, 40.00, 10.00),
+    (0, 60.00, 50.00, 0.00),
+    (1, 60.01, 40.00, 39.99),
+    (2, 70.01, 50.00, 40.00),
+    (3, 80.01, 60.01, 60.00),
+    (61, 60.00, 85.01, 79.99),
+    (95, 110.01, 50.00, 80.00),
+    (45, 70.00, 70.00, 100.00),
+    (56, 20.00, 10.00, 10.00),
 ]
 
-# Expected per day: (very high, high, moderate, low) counts over the twelve pairs, and the precipitation band.
+# Per day the level of ferns, candles and tapes, which two, three and three warehouses store:
+#   1 all at or below their limits   2 ferns 0.01 F above         3 ferns 10.01 F above
+#   4 ferns 20.01 F above, candles 10.01 % above                  5 ferns 15.01, candles 35.01, tapes 0.01 % above
+#   6 all more than 20 F above       7 ferns 10 F, candles 20 % above   8 all below
+# Expected per day: (very high, high, moderate, low) counts over the eight pairs, and the precipitation band.
 EXPECTED_COUNTS = [
-    (0, 0, 0, 12), (0, 0, 2, 10), (2, 0, 3, 7), (2, 3, 7, 0),
-    (5, 7, 0, 0), (12, 0, 0, 0), (0, 2, 3, 7), (2, 0, 0, 10),
+    (0, 0, 0, 8), (0, 0, 2, 6), (0, 2, 0, 6), (2, 3, 0, 3),
+    (3, 2, 3, 0), (8, 0, 0, 0), (0, 3, 2, 3), (0, 0, 0, 8),
 ]
 EXPECTED_PRECIP = ["Low", "Low", "Moderate", "High", "High", "Very High", "Very High", "Low"]
 
-CODES = [0, 1, 2, 3, 45, 48, 51, 53, 55, 61, 63, 65, 71, 73, 75, 77, 80, 81, 82, 85, 86, 95, 96, 99]
+# The code of day 8 is missing.
+CODES = [0, 1, 2, 3, 45, 61, 95]
 
 CARGO = [
     # id, name, min temp, max temp, min humidity, max humidity, body
-    (1, "Test serum", D("35.60"), D("46.40"), D("30.00"), D("60.00"), "FDA"),
-    (2, "Test greens", D("32.00"), D("39.20"), D("85.00"), D("95.00"), "USDA"),
-    (3, "Test frozen", D("-99.00"), D("-0.40"), D("0.00"), D("100.00"), "FDA"),
-    (4, "Test dairy", D("33.80"), D("39.20"), D("70.00"), D("80.00"), "FDA"),
-    (5, "Test doses", D("35.60"), D("46.40"), D("35.00"), D("55.00"), "WHO"),
+    (1, "Test ferns", D("40.00"), D("60.00"), D("20.00"), D("70.00"), "Board A"),
+    (2, "Test candles", D("30.00"), D("75.00"), D("10.00"), D("50.00"), "Board B"),
+    (3, "Test tapes", D("50.00"), D("90.00"), D("5.00"), D("85.00"), "Board A"),
 ]
 
-PAIRS = [(w, c) for w in (1, 4, 5) for c in (1, 5)] + [(w, c) for w in (2, 3) for c in (2, 3, 4)]
+PAIRS = [(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3), (4, 3)]
 
 START = int(dt.datetime(2025, 6, 1, 4, 0, tzinfo=dt.timezone.utc).timestamp())  # local midnight, New York
 
@@ -74,7 +77,7 @@ def write_scenario(spark: SparkSession, folder: str, first_day: int, revise_day2
         "locations": [(1, "Testville", "TS", D("40.00000"), D("-74.00000"), "America/New_York", 1)],
         "weather_codes": [(c, f"Test weather {c}", None, None, None, None, i + 1) for i, c in enumerate(CODES)],
         "cargo_types": [(*row, i + 1) for i, row in enumerate(CARGO)],
-        "warehouses": [(w, f"Test depot {w}", f"{w} Test Road", 1, w) for w in range(1, 6)],
+        "warehouses": [(w, f"Test depot {w}", f"{w} Test Road", 1, w) for w in range(1, 5)],
         "warehouse_cargo": PAIRS,
         "warehouse_changes": [],
         "forecast_responses": [response(first_day, first_day, days, fetched)],

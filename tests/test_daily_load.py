@@ -43,8 +43,8 @@ def test_reference_sql_agrees_on_the_loaded_path(runs, base):
 
 def test_run_counts(runs):
     _, first, second, third = runs
-    assert (first.run_status, first.new_forecasts, first.new_assessments) == ("loaded", 7, 84)
-    assert (second.run_status, second.new_forecasts, second.new_assessments) == ("loaded", 1, 12)
+    assert (first.run_status, first.new_forecasts, first.new_assessments) == ("loaded", 7, 56)
+    assert (second.run_status, second.new_forecasts, second.new_assessments) == ("loaded", 1, 8)
     assert (third.run_status, third.new_forecasts, third.new_assessments) == ("loaded", 0, 0)
     assert first.critical_findings == 0
 
@@ -73,7 +73,7 @@ def test_precipitation_band_per_day(runs):
 def test_stored_day_is_never_revised(runs):
     store = runs[0]
     day2 = store.read("daily_forecasts").where(F.col("forecast_date") == dt.date(2025, 6, 2)).collect()
-    assert len(day2) == 1 and float(day2[0]["temp_max_f"]) == 9.60
+    assert len(day2) == 1 and float(day2[0]["temp_max_f"]) == 60.01
 
 
 def test_ids_are_unique_and_placeholder_added(runs):
@@ -81,7 +81,7 @@ def test_ids_are_unique_and_placeholder_added(runs):
     forecasts = store.read("daily_forecasts")
     assessments = store.read("risk_assessments")
     assert forecasts.select("forecast_id").distinct().count() == forecasts.count() == 8
-    assert assessments.select("risk_id").distinct().count() == assessments.count() == 96
+    assert assessments.select("risk_id").distinct().count() == assessments.count() == 64
     codes = {r["weather_code_id"]: r for r in store.read("weather_codes").collect()}
     assert codes[56]["description"] == "WMO code 56 — description pending review"
     assert codes[56]["severity_level"] == 2 and codes[56]["category"] == "Other"

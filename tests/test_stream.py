@@ -27,11 +27,11 @@ def test_two_landed_files_stream_as_two_batches_and_replay_adds_nothing(spark):
     stream.start(feed, f"{landing}/*", f"{base}/checkpoint", files_per_batch=1).awaitTermination()
     forecasts = store.read("daily_forecasts")
     assert forecasts.count() == 8
-    assert store.read("risk_assessments").count() == 96
+    assert store.read("risk_assessments").count() == 64
     day2 = forecasts.where(F.col("forecast_date") == "2025-06-02").first()
-    assert float(day2["temp_max_f"]) == 9.60
+    assert float(day2["temp_max_f"]) == 60.01
     assert feed.reports().select("batch_id").distinct().count() == 2
     # A replay of the same files under a new checkpoint finds everything stored.
     stream.start(feed, f"{landing}/*", f"{base}/checkpoint-again", files_per_batch=1).awaitTermination()
     assert store.read("daily_forecasts").count() == 8
-    assert store.read("risk_assessments").count() == 96
+    assert store.read("risk_assessments").count() == 64

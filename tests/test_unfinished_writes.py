@@ -17,8 +17,8 @@ def test_rerun_completes_after_unfinished_writes(spark, data_dir):
     source, store = Tables(spark, root), TableStore.fresh(spark, root)
     before = store.read("risk_assessments").count()
     some = store.read("risk_assessments").limit(5)
-    some.write.option(*UNMARKED).parquet(f"{store.root}/risk_assessments/g-0000000000000/delta/stopped")
-    some.limit(0).select("risk_level", "recommended_action").write.option(*UNMARKED).parquet(f"{store.root}/{loads.ADVICE}/g-1/base")
+    some.write.option(*UNMARKED).parquet(f"{store.root}/risk_assessments/writes/write=stopped")
+    some.limit(0).select("risk_level", "recommended_action").write.option(*UNMARKED).parquet(f"{store.root}/{loads.ADVICE}/versions/1/rows")
     assert store.read("risk_assessments").count() == before
 
     dims = seeds.current_warehouses(source.warehouses), seeds.current_cargo(source.cargo_types), source.warehouse_cargo
