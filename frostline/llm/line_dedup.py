@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from frostline.llm.perfect_hash import PerfectHash
 from frostline.llm.rows import text_hash
 from frostline.llm.storage import stored
+from frostline.operators.scoring import shuffle_partitions
 
 #: Lines in a shard's arrays, about 5 MB, and line occurrences sent to one copy of a shard.
 SHARD_LINES = 1 << 17
@@ -159,7 +160,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     """
     named = docs.where("doc_id is not null").select("doc_id", text_hash().alias("text_hash"), "text")
     lines = stored(shared_lines(named, min_chars, min_docs), "shared-lines")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(docs.sparkSession)
     shards = max(partitions, lines.count() // SHARD_LINES + 1)
     index = stored(line_index(lines, shards), "line-index")
     drops = lines_to_drop(named, index, shards, min_chars).toDF("__doc_id", "__text_hash", "__drop")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from frostline.llm.rows import chosen_once, text_hash
 from frostline.llm.storage import stored
+from frostline.operators.scoring import shuffle_partitions
 
 #: Bands of a signature and hashes in each: a pair at 0.8 shares no band with a chance of 1e-7.
 BANDS, ROWS = 40, 5
@@ -284,7 +285,7 @@ def remaining_links(members: DataFrame, sketches: DataFrame, size: int, percent:
             yield found(rest)
 
     place = ["bucket", "low", "high"]
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(members.sparkSession)
     return dealt.repartition(partitions, *place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long")
 
 

@@ -2,8 +2,8 @@
 
 A public vocabulary with byte fallback tells how ordinary a text is: characters per token, the share
 of tokens that are single fallback bytes, and the entropy of its tokens.  Each language's own
-documents set the bands outside of which a text is rejected; a language with few documents takes the
-bands of its script.
+documents set the bands outside of which a text is rejected; the fewer there are, the more the bands of its
+script count.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from frostline.llm.byte_bpe import segments
 from frostline.llm.rows import chosen_rows, text_hash
 from frostline.llm.storage import stored
+from frostline.operators.scoring import shuffle_partitions
 
 #: Base rules: a text needs this many words, and no more than this percentage of them repeated.
 MIN_WORDS = 10
@@ -32,16 +33,18 @@ WINDOW = 5
 
 #: Tokens over which entropy is measured at a time, so that it does not depend on the text's length.
 ENTROPY_TOKENS = 128
-#: Texts with fewer tokens set no band where there are longer ones, and languages with fewer such texts
-#: are judged by the band of their script.
+#: Texts with fewer tokens set no band where there are longer ones.
 MIN_TOKENS = 64
-MIN_DOCS = 50
+#: As many texts of a language as its script's quartiles weigh when the two are averaged.
+SCRIPT_WEIGHT = 50
 #: A band reaches this many interquartile ranges beyond the quartiles; wider for short texts.
 REACH = 3.0
 FULL_TOKENS = 512
 #: The least reach for each measure, so that texts much alike do not narrow a band to themselves.
 MIN_REACH = {"chars_per_token": 0.3, "fallback_share": 0.03, "entropy": 0.3}
 
+WORD_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside windows of ``WINDOW`` words that occur at least twice, the first one included."""
@@ -133,16 +136,16 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
     ``base_failed`` is true for fewer than ``MIN_WORDS`` words or more than ``MAX_REPEATED`` percent
     repeated ones.  ``kept`` is false then, or when a token measure leaves the band of the document's
     ``lang``: characters per token on either side, fallback share above, entropy below.  Bands come
-    from the quartiles over the distinct texts of the language or, when it has fewer than ``MIN_DOCS``,
-    of the script that most of its texts are in.  ``model`` is the content of a sentencepiece model with
-    byte fallback.
+    from quartiles over distinct texts: those of the language averaged with those of the script that most of
+    its texts are in, which weigh as much as ``SCRIPT_WEIGHT`` texts.  ``model`` is the content of a
+    sentencepiece model with byte fallback.
 
     A null text counts as empty and fails; documents without a language share one band.  Every row
     gives a row, repeated ones too, and an empty table gives none.
     """
     measured = stored(measure(docs, model), "quality-measures")
     # A copy for as many tasks as there can be, since a few languages hold most documents.
-    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = shuffle_partitions(docs.sparkSession)
     bands = language_bands(measured).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     def outside(name: str, value: Column, low: bool, high: bool) -> Column:
@@ -162,7 +165,7 @@ def judge_quality(docs: DataFrame, model: bytes) -> DataFrame:
         .join(bands, ["band", "copy"], "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unusual, F.lit(False)))
-        .select(*(c for c in measured.columns if c not in ("lang", "script", "text_hash")), "base_failed", "kept", "text_hash")
+        .select("doc_id", *WORD_COUNTS, "base_failed", "kept", "n_tokens", *MIN_REACH, "text_hash")
     )
 
 
@@ -180,8 +183,12 @@ def language_bands(measured: DataFrame) -> DataFrame:
     good = measured.where(~base_failed()).select(F.coalesce("lang", F.lit("")).alias("band"), "script", "text_hash", "n_tokens", *MIN_REACH)
     languages = good.distinct().groupBy("band").agg(F.count(F.when(long, 1)).alias("n"), F.mode("script", True).alias("script"), every)
     scripts = good.drop("band").distinct().groupBy("script").agg(every).withColumnRenamed("quartiles", "of_script")
-    own = F.when(F.col("n") >= MIN_DOCS, F.col("quartiles")).otherwise(F.col("of_script"))
-    return languages.join(scripts, "script").select("band", own.alias("quartiles"))
+    share = F.col("n") / (F.col("n") + SCRIPT_WEIGHT)
+
+    def averaged(name: str) -> Column:
+        return F.zip_with(f"quartiles.{name}", f"of_script.{name}", lambda own, wide: share * own + (1 - share) * wide).alias(name)
+
+    return languages.join(scripts, "script").select("band", F.struct(*map(averaged, values)).alias("quartiles"))
 
 
 def missing_entropy() -> Column:
