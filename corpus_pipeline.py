@@ -22,7 +22,9 @@ def _vocabulary(name: str) -> bytes:
 
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents with ``n_chars`` brought in line with their changed texts."""
+    """The documents with ``n_chars``, where they have it, brought in line with their changed texts."""
+    if "n_chars" not in columns:
+        return docs.select(columns)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(columns)
 
 
@@ -37,8 +39,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 percent of common five-word shingles."""
-    return near_dedup.drop_near_duplicates(docs, size=5, percent=80)
+    """Keep one document of each group linked by 80 percent of common two-word shingles.
+
+    One changed word breaks two of them, but five of the usual five-word ones, which miss most edited copies.
+    """
+    return near_dedup.drop_near_duplicates(docs, size=2, percent=80)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
