@@ -335,24 +335,29 @@ def revised_risk_levels(stored: DataFrame, rows: DataFrame, pairs: DataFrame, ca
     )
 
 
-def forecast_lead_error(rows: DataFrame) -> DataFrame:
-    """Per site and days ahead, how far early forecasts miss the forecast made on the day itself.
+def with_lead_days(rows: DataFrame) -> DataFrame:
+    """Forecast rows with ``lead_days``: how far ahead of its response's first day each lies."""
+    # A window holds the steps of one response.
+    fetched = F.min(F.when(F.col("step") == 0, F.col("forecast_date"))).over(Window.partitionBy("seq"))
+    return rows.withColumn("lead_days", F.datediff("forecast_date", fetched))
+
+
+def early_and_same_day(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """``_early`` and ``_same``: each day's forecast of every lead beside the one made on the day itself.
 
     Of several responses with the same lead for a day, the first to land counts.
-    Both windows hold a handful of rows: one response's steps, one day's leads.
     """
+    first = with_lead_days(rows).groupBy(*DAY, "lead_days").agg(F.min(F.struct("seq", "step", *measures)).alias("_early"))
+    same_day = F.max(F.when(F.col("lead_days") == 0, F.col("_early"))).over(Window.partitionBy(*DAY))
+    return first.withColumn("_same", same_day).where("lead_days > 0 AND _same IS NOT NULL")
+
+
+def forecast_lead_error(rows: DataFrame) -> DataFrame:
+    """Per site and days ahead, how far early forecasts miss the forecast made on the day itself."""
     measures = {
         "temp_max_error": "temp_max_f", "humidity_error": "humidity_avg_pct", "precip_error": "precipitation_prob_pct",
     }
-    fetched = F.min(F.when(F.col("step") == 0, F.col("forecast_date"))).over(Window.partitionBy("seq"))
-    first = (
-        rows.withColumn("lead_days", F.datediff("forecast_date", fetched))
-        .groupBy(*DAY, "lead_days")
-        .agg(F.min(F.struct("seq", "step", *measures.values())).alias("_early"))
-    )
-    same_day = F.max(F.when(F.col("lead_days") == 0, F.col("_early"))).over(Window.partitionBy(*DAY))
-    both = first.withColumn("_same", same_day).where("lead_days > 0 AND _same IS NOT NULL")
-    return both.groupBy("location_id", "lead_days").agg(
+    return early_and_same_day(rows, list(measures.values())).groupBy("location_id", "lead_days").agg(
         F.count(F.lit(1)).alias("days"),
         *[F.avg(F.abs(F.col(f"_early.{c}") - F.col(f"_same.{c}")).cast("double")).alias(n) for n, c in measures.items()],
         F.count_if(F.col("_early.temp_max_f") < F.col("_same.temp_max_f")).alias("too_cool_days"),

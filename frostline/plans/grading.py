@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import audits, loading, scoring
+from frostline.operators import audits, loading, outlook, scoring
 from frostline.plans.model import Model
 
 
@@ -85,3 +85,9 @@ def site_forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per site, the share of its stored span with a forecast and the share of stored days fully graded."""
     m = Model(spark, root)
     return audits.site_forecast_coverage(m.forecasts, m.assessments, m.pairs)
+
+
+def exceedance_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each coming day exceeds the limits of each cargo stored at its site."""
+    m = Model(spark, root)
+    return outlook.exceedance_outlook(m.forecast_rows, m.responses, m.pairs, m.cargo_now)

@@ -123,6 +123,9 @@ SEED_KEYS = {
 # History tables, stored by date, with the id that each new row gets.
 FACT_IDS = {"daily_forecasts": "forecast_id", "risk_assessments": "risk_id"}
 
+# Stored tables laid out by forecast_date.
+BY_DATE = {*FACT_IDS, "latest_graded"}
+
 TABLES: dict[str, T.StructType] = {
     "locations": LOCATIONS,
     "weather_codes": WEATHER_CODES,

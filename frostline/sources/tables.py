@@ -184,13 +184,13 @@ class TableStore:
     # -- writing ---------------------------------------------------------
     def _write(self, name: str, rows: DataFrame, target: str) -> None:
         writer = rows.write.mode("errorifexists")
-        if name in schemas.FACT_IDS:
+        if name in schemas.BY_DATE:
             writer = writer.partitionBy("forecast_date")
         writer.parquet(target)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows in one write and return exactly the rows written, read back."""
-        write = f"writes/write={_token()}"
+    def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
+        """Append rows in one write, whose folder name starts with ``label``, and return exactly those rows, read back."""
+        write = f"writes/write={label}{_token()}"
         self._write(name, rows, f"{self.root}/{name}/{write}")
         return self.read(name, rows.schema, [write])
 
