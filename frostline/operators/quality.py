@@ -13,6 +13,7 @@ every step combines map-side.  A gate collects only its few report rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -352,39 +353,69 @@ FOREIGN_KEYS = [
 ]
 
 
-def _key_violations(df: DataFrame, table: str, keys: list[str], rule: str) -> DataFrame:
-    """Null keys plus c - 1 per key value occurring c times."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    violations = F.coalesce(
-        F.sum(F.when(F.col("_null"), F.col("_c")).otherwise(F.col("_c") - 1)), F.lit(0)
-    )
-    return counts.withColumn("_null", any_null).agg(
-        *report_row("V14", table, f"{rule}:{', '.join(keys)}", CRITICAL, violations)
-    )
+UNIQUE_KEYS = {"daily_forecasts": ["location_id", "forecast_date"]}
+NOT_NULL = {"weather_codes": ["description"]}
+
+
+def _constraint_rules() -> list[tuple[str, str, str]]:
+    """Every rule as (table, kind, columns)."""
+    rules = [(table, "pk", ", ".join(keys)) for table, keys in PRIMARY_KEYS.items()]
+    rules += [(table, "unique", ", ".join(keys)) for table, keys in UNIQUE_KEYS.items()]
+    rules += [(table, "not_null", c) for table, columns in NOT_NULL.items() for c in columns]
+    rules += [(child, "fk", column) for child, column, _, _ in FOREIGN_KEYS]
+    return rules + [(table, "length", c) for table, limits in LENGTH_LIMITS.items() for c in limits]
+
+
+def _rule_entries(df: DataFrame, table: str, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """What each row says about each rule, all rules in one pass: the key it holds, or offers to rows of other tables."""
+    as_number = lambda c: F.unix_date(c) if dict(df.dtypes)[c] == "date" else F.col(c).cast("long")
+
+    def entry(rule: tuple[str, str, str], keys: list[str], held: int) -> Column:
+        first, second = [*map(as_number, keys), F.lit(0), F.lit(0)][:2]
+        return F.struct(
+            F.lit(rules.index(rule)).alias("rule"), first.cast("long").alias("key"), second.cast("long").alias("key_2"),
+            F.lit(held).cast("long").alias("held"), F.lit(1 - held).alias("offered"),
+        )
+
+    entries = []
+    for rule in rules:
+        owner, kind, columns = rule
+        if owner == table and kind in ("pk", "unique"):
+            entries.append(entry(rule, columns.split(", "), 1))
+        elif owner == table and kind == "fk":
+            entries.append(F.when(F.col(columns).isNotNull(), entry(rule, [columns], 1)))
+        elif owner == table:
+            broken = F.col(columns).isNull() if kind == "not_null" else F.length(columns) > LENGTH_LIMITS[table][columns]
+            entries.append(F.when(broken, entry(rule, [], 1)))
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if parent == table:
+            entries.append(F.when(F.col(parent_column).isNotNull(), entry((child, "fk", column), [parent_column], 0)))
+    return df.select(F.explode(F.array_compact(F.array(*entries))).alias("_e")).select("_e.*")
 
 
 def table_constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """V14: key, not-null, reference and length rules the stored tables must keep.
 
-    ``tables`` holds the stored form of every table (seed tables as current rows).
+    ``tables`` holds the stored form of every table (seed tables as current rows).  Each is
+    read once.  All keys, those that rows hold and those that parent rows offer, meet in one
+    aggregate, combined before its shuffle: a key occurring too often or offered by no parent
+    breaks its rule.
     """
-    reports = [_key_violations(tables[t], t, k, "pk") for t, k in PRIMARY_KEYS.items()]
-    reports.append(_key_violations(tables["daily_forecasts"], "daily_forecasts", ["location_id", "forecast_date"],
-                                   "unique"))
-    reports.append(
-        tables["weather_codes"].agg(
-            *report_row("V14", "weather_codes", "not_null:description", CRITICAL,
-                        F.count_if(F.col("description").isNull()))
-        )
+    rules = _constraint_rules()
+    entries = [_rule_entries(df, name, rules) for name, df in tables.items() if name in PRIMARY_KEYS]
+    keys = reduce(DataFrame.unionByName, entries).groupBy("rule", "key", "key_2").agg(
+        F.sum("held").alias("held"), F.max("offered").alias("offered")
+    )
+    kind = F.get(F.lit([kind for _, kind, _ in rules]), F.col("rule"))
+    complete = F.col("key").isNotNull() & F.col("key_2").isNotNull()
+    broken = (
+        F.when(kind.isin("pk", "unique") & complete, F.col("held") - 1)
+        .when((kind == "fk") & (F.col("offered") == 1), 0)
+        .otherwise(F.col("held"))
+    )
+    found = keys.groupBy("rule").agg(F.sum(broken).alias("violations"))
+    named = keys.sparkSession.createDataFrame([(i, t, f"{k}:{c}") for i, (t, k, c) in enumerate(rules)], "rule int, table_name string, subject string")
+    return named.join(found, "rule", "left").select(
+        F.lit("V14").alias("check_id"), "table_name", "subject", F.lit(CRITICAL).alias("severity"),
+        F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
     )
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        parents = tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        lacking = tables[child].select(col).where(F.col(col).isNotNull()).join(parents, col, "left_anti")
-        reports.append(lacking.agg(*report_row("V14", child, f"fk:{col}", CRITICAL, F.count(F.lit(1)))))
-    for table, limits in LENGTH_LIMITS.items():
-        one = tables[table].agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
-        reports.append(_unpivot_report(one, [("V14", table, f"length:{c}", CRITICAL, c) for c in limits]))
-    return union_reports(reports)
