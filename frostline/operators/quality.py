@@ -353,14 +353,14 @@ FOREIGN_KEYS = [
 ]
 
 
-UNIQUE_KEYS = {"daily_forecasts": ["location_id", "forecast_date"]}
+STORED_UNIQUE_KEYS = {"daily_forecasts": ["location_id", "forecast_date"]}
 NOT_NULL = {"weather_codes": ["description"]}
 
 
 def _constraint_rules() -> list[tuple[str, str, str]]:
     """Every rule as (table, kind, columns)."""
     rules = [(table, "pk", ", ".join(keys)) for table, keys in PRIMARY_KEYS.items()]
-    rules += [(table, "unique", ", ".join(keys)) for table, keys in UNIQUE_KEYS.items()]
+    rules += [(table, "unique", ", ".join(keys)) for table, keys in STORED_UNIQUE_KEYS.items()]
     rules += [(table, "not_null", c) for table, columns in NOT_NULL.items() for c in columns]
     rules += [(child, "fk", column) for child, column, _, _ in FOREIGN_KEYS]
     return rules + [(table, "length", c) for table, limits in LENGTH_LIMITS.items() for c in limits]
