@@ -82,6 +82,12 @@ def _per_level(df: DataFrame, keys: list[str], counts: dict[str, str]) -> DataFr
 
 # -- executive page --------------------------------------------------------
 
+def level_counts(view: DataFrame, date_start=None, date_end=None, levels=None) -> DataFrame:
+    """The filtered rows counted per site, day and level: all that the executive page needs of them."""
+    rows = filter_assessments(view, date_start, date_end, levels)
+    return rows.groupBy("location_id", "forecast_date", "risk_level").agg(F.count(F.lit(1)).alias("n"))
+
+
 def headline_kpis(view: DataFrame, kpis: DataFrame, date_start=None, date_end=None, levels=None) -> DataFrame:
     """Per site: today's weather, worst filtered level, share elevated and assessment count.
 
@@ -89,9 +95,12 @@ def headline_kpis(view: DataFrame, kpis: DataFrame, date_start=None, date_end=No
     not move it).  Figures at today use the site's filtered rows at that date;
     the count spans every filtered date.
     """
-    days = filter_dates(kpis, date_start, date_end)
+    return headline_figures(level_counts(view, date_start, date_end, levels), filter_dates(kpis, date_start, date_end))
+
+
+def headline_figures(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """``headline_kpis`` from ``level_counts`` and the executive view within the dates."""
     anchor = anchor_day(days)
-    rows = filter_assessments(view, date_start, date_end, levels)
     sites = days.select("location_id").distinct()
     weather = at_day(days, anchor).select(
         "location_id",
@@ -101,12 +110,12 @@ def headline_kpis(view: DataFrame, kpis: DataFrame, date_start=None, date_end=No
         "weather_icon",
         "weather_description",
     )
-    today_rows = at_day(rows, anchor).groupBy("location_id").agg(
+    today_rows = at_day(counts, anchor).groupBy("location_id").agg(
         F.max(risk.score("risk_level")).alias("_worst"),
-        F.count_if(F.col("risk_level").isin(risk.ELEVATED)).alias("_elevated"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(F.col("risk_level").isin(risk.ELEVATED), F.col("n")).otherwise(0)).alias("_elevated"),
+        F.sum("n").alias("_n"),
     )
-    totals = rows.groupBy("location_id").agg(F.count(F.lit(1)).alias("total_assessments"))
+    totals = counts.groupBy("location_id").agg(F.sum("n").alias("total_assessments"))
     return (
         sites.join(weather, "location_id", "left")
         .join(today_rows, "location_id", "left")
@@ -139,11 +148,14 @@ SPLIT_ORDER = [risk.VERY_HIGH, risk.HIGH, risk.MODERATE, risk.LOW, risk.UNKNOWN]
 
 def risk_split(view: DataFrame, kpis: DataFrame, date_start=None, date_end=None, levels=None) -> DataFrame:
     """Per site, today's filtered rows over all five labels, most severe first, with shares."""
-    anchor = anchor_day(filter_dates(kpis, date_start, date_end))
-    rows = at_day(filter_assessments(view, date_start, date_end, levels), anchor)
-    per_site = rows.groupBy("location_id").agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col("risk_level") == F.lit(lvl)).alias(f"_c{i}") for i, lvl in enumerate(SPLIT_ORDER)],
+    return split_figures(level_counts(view, date_start, date_end, levels), filter_dates(kpis, date_start, date_end))
+
+
+def split_figures(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """``risk_split`` from ``level_counts`` and the executive view within the dates."""
+    per_site = at_day(counts, anchor_day(days)).groupBy("location_id").agg(
+        F.sum("n").alias("_total"),
+        *[F.sum(F.when(F.col("risk_level") == lvl, F.col("n")).otherwise(0)).alias(f"_c{i}") for i, lvl in enumerate(SPLIT_ORDER)],
     )
     entries = F.array(*[
         F.struct(F.lit(lvl).alias("risk_level"), F.lit(i + 1).alias("severity_rank"), F.col(f"_c{i}").alias("n"))
@@ -160,11 +172,13 @@ def risk_split(view: DataFrame, kpis: DataFrame, date_start=None, date_end=None,
 
 def weather_strip(view: DataFrame, kpis: DataFrame, date_start=None, date_end=None, levels=None) -> DataFrame:
     """Per site and day: weather, rounded measures and the worst filtered level (Low when none)."""
-    days = filter_dates(kpis, date_start, date_end)
-    per_day = (
-        filter_assessments(view, date_start, date_end, levels)
-        .groupBy("location_id", "forecast_date")
-        .agg(F.max(risk.score("risk_level")).alias("_worst"), F.count(F.lit(1)).alias("assessments"))
+    return strip_figures(level_counts(view, date_start, date_end, levels), filter_dates(kpis, date_start, date_end))
+
+
+def strip_figures(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """``weather_strip`` from ``level_counts`` and the executive view within the dates."""
+    per_day = counts.groupBy("location_id", "forecast_date").agg(
+        F.max(risk.score("risk_level")).alias("_worst"), F.sum("n").alias("assessments")
     )
     return days.join(per_day, ["location_id", "forecast_date"], "left").select(
         "location_id",
@@ -281,10 +295,25 @@ def action_list(view: DataFrame, warehouses=None, levels=None) -> DataFrame:
 
 # -- cargo page ------------------------------------------------------------
 
+def cargo_days(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataFrame:
+    """The filtered rows summed up per day, cargo name and precipitation level."""
+    rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels)
+    return rows.groupBy("forecast_date", "cargo_name", "precip_risk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(risk.score("risk_level")).alias("max_risk_score"),
+        F.sum("actual_precip_prob").alias("precip_prob"),
+        F.count("actual_precip_prob").alias("n_precip_prob"),
+    )
+
+
 def cargo_risk_history(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataFrame:
     """Highest score per date and cargo name over the filtered rows."""
-    rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels)
-    return rows.groupBy("forecast_date", "cargo_name").agg(F.max(risk.score("risk_level")).alias("max_risk_score"))
+    return history_figures(cargo_days(view, cargo, bodies, levels))
+
+
+def history_figures(days: DataFrame) -> DataFrame:
+    """``cargo_risk_history`` from ``cargo_days``."""
+    return days.groupBy("forecast_date", "cargo_name").agg(F.max("max_risk_score").alias("max_risk_score"))
 
 
 DRIVERS = {"Temp Risk": "temp_risk", "Humidity Risk": "humidity_risk"}
@@ -306,10 +335,16 @@ def risk_drivers(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataF
 
 def precipitation_by_day(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataFrame:
     """Per date: mean precipitation probability and the most common band (ties: first label)."""
-    rows = filter_assessments(view, cargo=cargo, bodies=bodies, levels=levels)
-    return rows.groupBy("forecast_date").agg(
-        F.avg(F.col("actual_precip_prob").cast("double")).alias("mean_precip_prob"),
-        F.mode("precip_risk", deterministic=True).alias("precip_risk"),
+    return precipitation_figures(cargo_days(view, cargo, bodies, levels))
+
+
+def precipitation_figures(days: DataFrame) -> DataFrame:
+    """``precipitation_by_day`` from ``cargo_days``."""
+    bands = days.groupBy("forecast_date", "precip_risk").agg(*[F.sum(c).alias(c) for c in ("n", "precip_prob", "n_precip_prob")])
+    most_common_first = F.when(F.col("precip_risk").isNotNull(), F.struct(-F.col("n"), "precip_risk"))
+    return bands.groupBy("forecast_date").agg(
+        F.try_divide(F.sum("precip_prob").cast("double"), F.sum("n_precip_prob")).alias("mean_precip_prob"),
+        F.min_by("precip_risk", most_common_first).alias("precip_risk"),
     )
 
 

@@ -6,12 +6,14 @@ once per model, so one dashboard refresh shares its plans.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from frostline.operators import ingest, seeds, views
-from frostline.sources.tables import Tables
+from frostline.sources.tables import Tables, TableStore
 
 
 class Model:
@@ -81,6 +83,13 @@ class Model:
     def summary(self) -> DataFrame:
         return views.warehouse_summary(self.assessments, self.warehouses_now)
 
+    def at_day(self, day: date | None) -> Model:
+        """This model with the assessments of one forecast date only (none for None), read once and kept."""
+        one = Model(self.spark, self.root)
+        rows = self.assessments.where(F.col("forecast_date") == F.lit(day).cast("date"))
+        one.assessments = TableStore.fresh(self.spark).replace("day_assessments", rows)
+        return one
+
     def register_views(self) -> list[str]:
         """Register the stored tables and the four reporting views as temporary views for SQL."""
         named = {name: self.tables[name] for name in ["daily_forecasts", "risk_assessments"]}

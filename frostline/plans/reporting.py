@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from frostline.operators import dashboard
 from frostline.plans.model import Model
+from frostline.sources.tables import TableStore
 
 
 # -- views ------------------------------------------------------------------
@@ -143,29 +144,41 @@ def _as_payload(datasets: dict[str, DataFrame]) -> DataFrame:
 
 
 def executive_datasets(m: Model, date_start=None, date_end=None, levels=None) -> dict[str, DataFrame]:
+    """Reads the assessments twice: for the days with their totals, and for the filtered counts."""
+    kept = TableStore.fresh(m.spark)
+    days = kept.replace("days", dashboard.filter_dates(m.kpis, date_start, date_end))
+    counts = kept.replace("level_counts", dashboard.level_counts(m.risk_view, date_start, date_end, levels))
     return {
-        "headline_kpis": dashboard.headline_kpis(m.risk_view, m.kpis, date_start, date_end, levels),
-        "risk_timeline": dashboard.risk_timeline(m.kpis, date_start, date_end),
-        "risk_split": dashboard.risk_split(m.risk_view, m.kpis, date_start, date_end, levels),
-        "weather_strip": dashboard.weather_strip(m.risk_view, m.kpis, date_start, date_end, levels),
+        "headline_kpis": dashboard.headline_figures(counts, days),
+        "risk_timeline": dashboard.risk_timeline(days),
+        "risk_split": dashboard.split_figures(counts, days),
+        "weather_strip": dashboard.strip_figures(counts, days),
     }
 
 
 def warehouse_datasets(m: Model, warehouses=None, levels=None) -> dict[str, DataFrame]:
+    """Reads the assessments for the latest day among the filtered rows, and then that day's alone."""
+    today = dashboard.filter_assessments(m.risk_view, warehouses=warehouses, levels=levels).agg(F.max("forecast_date")).first()[0]
+    day = m.at_day(today)
+    # Without any filtered row the counts cover every date.
+    summary = m.summary if today is None else day.summary
     return {
-        "risk_matrix": dashboard.risk_matrix(m.risk_view, warehouses, levels),
-        "warehouse_risk_counts": dashboard.warehouse_risk_counts(m.risk_view, m.summary, warehouses, levels),
-        "threshold_proximity": dashboard.threshold_proximity(m.risk_view, warehouses, levels),
-        "action_list": dashboard.action_list(m.risk_view, warehouses, levels),
+        "risk_matrix": dashboard.risk_matrix(day.risk_view, warehouses, levels),
+        "warehouse_risk_counts": dashboard.warehouse_risk_counts(day.risk_view, summary, warehouses, levels),
+        "threshold_proximity": dashboard.threshold_proximity(day.risk_view, warehouses, levels),
+        "action_list": dashboard.action_list(day.risk_view, warehouses, levels),
     }
 
 
 def cargo_datasets(m: Model, cargo=None, bodies=None, levels=None, page: int | None = 0) -> dict[str, DataFrame]:
+    """Reads the assessments for the daily figures and for the detail table, and the latest day's once more."""
+    days = TableStore.fresh(m.spark).replace("cargo_days", dashboard.cargo_days(m.risk_view, cargo, bodies, levels))
+    today = m.at_day(days.agg(F.max("forecast_date")).first()[0]).risk_view
     return {
-        "cargo_risk_history": dashboard.cargo_risk_history(m.risk_view, cargo, bodies, levels),
-        "risk_drivers": dashboard.risk_drivers(m.risk_view, cargo, bodies, levels),
-        "precipitation_by_day": dashboard.precipitation_by_day(m.risk_view, cargo, bodies, levels),
-        "exposure_points": dashboard.exposure_points(m.risk_view, cargo, bodies, levels),
+        "cargo_risk_history": dashboard.history_figures(days),
+        "risk_drivers": dashboard.risk_drivers(today, cargo, bodies, levels),
+        "precipitation_by_day": dashboard.precipitation_figures(days),
+        "exposure_points": dashboard.exposure_points(today, cargo, bodies, levels),
         "assessment_detail": dashboard.assessment_detail(m.risk_view, cargo, bodies, levels, page),
     }
 
