@@ -4,7 +4,8 @@ Seed CSV files carry a header; a file may hold only some of its table's
 columns (the weather code file, for one, has only id and description), so
 columns are matched by name and cast to the declared type, and missing ones
 are null.  Each line gets ``line_no`` in file order, so a later line for the
-same key supersedes an earlier one, as in the Parquet seed tables.
+same key supersedes an earlier one, as in the Parquet seed tables.  A table may
+be a folder of several files, which then follow one another by name.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.operators.ordering import number_rows
 from frostline.sources import schemas
 from frostline.sources.tables import TableStore, path_exists
 
+#: Where a line stands: its file, the part of the file that one task reads, and its place in that part.
+FILE_POSITION = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _block", "monotonically_increasing_id() AS _row"]
 SEED_FILES = ["warehouses", "cargo_types", "warehouse_cargo", "weather_codes"]
 
 
@@ -36,13 +40,16 @@ def read_seed_csv(spark: SparkSession, folder: str, names: list[str] | None = No
         cols = []
         for field in schema.fields:
             if field.name == "line_no":
-                # Rows keep file order within and across the file's splits.
-                cols.append(F.monotonically_increasing_id().alias("line_no"))
-            elif field.name in raw.columns:
+                continue
+            if field.name in raw.columns:
                 cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
             else:
                 cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        out[name] = raw.select(*cols)
+        rows = raw.select(*cols, *map(F.expr, FILE_POSITION))
+        if "line_no" in schema.fieldNames():
+            # Spark reads large files first, so the order of its tasks says nothing about that of the lines.
+            rows = number_rows(rows, [F.col("_file"), F.col("_block"), F.col("_row")], "line_no")
+        out[name] = rows.select(*schema.fieldNames())
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -39,6 +40,20 @@ def test_seed_csv_types_by_name_and_keeps_line_order(spark):
     assert seeds.distinct_pairs(tables["warehouse_cargo"]).count() == 2
 
 
+def test_lines_of_several_seed_files_follow_the_file_names(spark):
+    folder = tempfile.mkdtemp(prefix="frostline-seeds-")
+    # Made-up seed rows; the first file is the larger one in one table and the smaller one in the other.
+    many = "".join(f"{i},Test depot,{i} Long Road\n" for i in range(100, 400))
+    for name, sizes in {"warehouses": (many, ""), "warehouse_changes": ("", many)}.items():
+        os.mkdir(f"{folder}/{name}.csv")
+        for part, more in enumerate(sizes):
+            write_text(f"{folder}/{name}.csv/part-{part}.csv", f"warehouse_id,warehouse_name,street_address\n1,Test depot,{part} Road\n{more}1,Test depot,{part} New Road\n")
+    for table in files.read_seed_csv(spark, folder, ["warehouses", "warehouse_changes"]).values():
+        lines = table.where("warehouse_id = 1").orderBy("line_no").collect()
+        assert [r["street_address"] for r in lines] == ["0 Road", "0 New Road", "1 Road", "1 New Road"]
+        assert table.selectExpr("min(line_no)", "max(line_no)", "count(distinct line_no)").first()[:] == (1, 304, 304)
+
+
 def test_missing_seed_file_fails_before_reading(spark):
     folder = tempfile.mkdtemp(prefix="frostline-seeds-")
     write_text(f"{folder}/warehouses.csv", "warehouse_id\n1\n")
