@@ -3,13 +3,15 @@
 Everything runs as column expressions.  A string that no pattern names is judged by three tests on
 its characters: how evenly they use the alphabet of the inferred encoding, how often the kind of
 character changes (runs), and whether neighbouring characters correlate.  The null hypothesis is an
-ordinary identifier or word, so a small p-value speaks for a random string; a false-discovery
-threshold, weighted by length, decides which are reported.  It is set for each family of candidates
+ordinary identifier or word; a false-discovery threshold, weighted by length, decides which strings
+are reported.  Strings under 12 characters are not judged: even random ones say too little.  It is set for each family of candidates
 on its own, so that the many long words of a corpus do not raise the bar for long keys with digits.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,18 @@ MIN_ASSIGNED = 12
 #: Characters from which on a candidate belongs to the families of long ones.
 LONG = 20
 
-#: Chance that two characters of an ordinary string agree, by inferred encoding.
-TEXT_AGREEMENT = {"hex": 0.15, "base32": 0.075, "base64": 0.065}
-#: Chance that the next character of an ordinary string is of another kind (digit, upper, lower, sign).
-TEXT_CHANGE = 0.15
+#: Encodings in the order in which they are tried, each with the chance that two characters agree in an
+#: ordinary string and in a random one, and the chance that a random one goes from letter to digit or back.
+ENCODINGS = [
+    ("^([0-9a-f]+|[0-9A-F]+)$", 0.15, 1 / 16, 0.45),
+    ("^[A-Z2-7]+$", 0.075, 1 / 32, 0.30),
+    ("^([a-z0-9]+|[A-Z0-9]+)$", 0.07, 1 / 36, 0.40),
+    ("", 0.065, 1 / 62, 0.27),
+]
+#: The chance of such a step between letter and digit in an ordinary string.
+TEXT_DIGIT_STEP = 0.05
+#: Steps between cases that start no capitalised word, with their chance in an ordinary and in a random string.
+CASE_STEP, TEXT_CASE_STEP, RANDOM_CASE_STEP = "[a-z](?=[A-Z])|[A-Z]{2}(?=[a-z])", 0.08, 0.25
 #: Standard deviations of lag-one correlation beyond which a string counts as a sequence, not a secret.
 MAX_CORRELATION = 3.3
 
@@ -47,46 +57,72 @@ def _matches(text: Column, found: Column, pattern: str, kind: str) -> Column:
 def located_matches(docs: DataFrame) -> DataFrame:
     """One row per match with its code-point span, and one row without a kind for each document.
 
-    Documents are told apart by ``doc_id`` and text; repeated rows count once.
+    Candidates carry their ``evidence`` and ``family``.  They are judged where they are found, before any
+    shuffle, and their text stays behind.  Documents are told apart by ``doc_id`` and text; repeated rows count once.
     """
     text = F.coalesce("text", F.lit(""))
     none = F.array(F.struct(F.lit("").alias("kind"), F.lit(0).alias("gap"), F.lit("").alias("value")))
     # Matches are columns of their own, so that each pattern is searched once and not at every mention.
     searched = docs.select("doc_id", text_hash().alias("text_hash"), text.alias("text"), *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(k) for k, p in PATTERNS.items()))
     per_kind = searched.select("doc_id", "text_hash", F.array(none, *(_matches(F.col("text"), F.col(k), p, k) for k, p in PATTERNS.items())).alias("found"))
+    value, kind = F.col("value"), F.col("kind")
     matches = (
         # Outer, since else a filter for empty arrays is put before it, which searches every text again.
         per_kind.select("doc_id", "text_hash", F.explode_outer("found").alias("found"))
         .select("doc_id", "text_hash", F.posexplode("found").alias("n", "match"))
         .select("doc_id", "text_hash", "n", "match.*")
+        .select(
+            "doc_id",
+            "text_hash",
+            "n",
+            "kind",
+            "gap",
+            F.length("value").alias("length"),
+            F.when(kind == "random", randomness(value)).alias("evidence"),
+            F.when(kind == "random", family(value)).alias("family"),
+            ((kind != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= MIN_ASSIGNED)).alias("counts"),
+        )
         .repartition("doc_id", "text_hash")
         .distinct()
     )
     so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    return matches.select("doc_id", "text_hash", "kind", "value", (end - F.length("value")).alias("start"), end.alias("end"))
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
+    located = matches.select("doc_id", "text_hash", "kind", (end - F.col("length")).alias("start"), end.alias("end"), "evidence", "family", "counts")
+    return located.where("counts").drop("counts")
+
+
+def _ratio(hits: Column, tries: Column, ordinary: Column | float, random: Column | float) -> Column:
+    """How much likelier (as a logarithm) so many hits are in a random string than in an ordinary one."""
+    ordinary, random = (x if isinstance(x, Column) else F.lit(x) for x in (ordinary, random))
+    return hits * F.log(random / ordinary) + (tries - hits) * F.log((1 - random) / (1 - ordinary))
 
 
 def randomness(value: Column) -> Column:
-    """Minus the natural logarithm of the p-value that ``value`` is an ordinary string.
+    """The logarithm of how much likelier ``value`` is as a random string of its encoding than as an ordinary one.
 
-    0 when nothing speaks for randomness.  The bound ``p <= exp(-z*z/2) / 2`` of the normal tail is
-    used, which errs towards reporting less.
+    Adds up how evenly it uses its alphabet (pairs of equal characters, which is the chi-squared statistic
+    but for constants) and its runs of digits, upper and lower case.  An ordinary string reaches ``x`` with a
+    chance of at most ``exp(-x)``.  0 when nothing speaks for randomness, and for sequences, whose neighbouring
+    characters correlate.
     """
     n = F.length(value)
-    encoding = (
-        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), TEXT_AGREEMENT["hex"])
-        .when(value.rlike("^[A-Z2-7]+$"), TEXT_AGREEMENT["base32"])
-        .otherwise(TEXT_AGREEMENT["base64"])
-    )
+
+    def of_encoding(column: int) -> Column:
+        found = F.lit(ENCODINGS[-1][column])
+        for encoding in reversed(ENCODINGS[:-1]):
+            found = F.when(value.rlike(encoding[0]), encoding[column]).otherwise(found)
+        return found
+
     chars = F.split(value, "")
     counts = F.transform(F.array_distinct(chars), lambda c: (n - F.length(F.replace(value, c))).cast("double"))
     agreeing = F.aggregate(counts, F.lit(0.0), lambda total, k: total + k * (k - 1) / 2)
-    expected = encoding * n * (n - 1) / 2
-    uniformity = (expected - agreeing) / F.sqrt(expected)
+    # Pairs overlap, so their number is taken as a Poisson count.
+    uniformity = agreeing * F.log(of_encoding(2) / of_encoding(1)) + (of_encoding(1) - of_encoding(2)) * n * (n - 1) / 2
 
-    changes = F.regexp_count(value, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9a-zA-Z]+")) - 1
-    runs = (changes - TEXT_CHANGE * (n - 1)) / F.sqrt((n - 1) * TEXT_CHANGE * (1 - TEXT_CHANGE))
+    digit_steps = F.regexp_count(value, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"))
+    runs = _ratio(digit_steps, n - 1, TEXT_DIGIT_STEP, of_encoding(3))
+    mixed = value.rlike("[a-z]") & value.rlike("[A-Z]")
+    runs += F.when(mixed, _ratio(F.regexp_count(value, F.lit(CASE_STEP)), n - 1, TEXT_CASE_STEP, RANDOM_CASE_STEP)).otherwise(0.0)
 
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda total, x: total + x) / n
@@ -98,8 +134,7 @@ def randomness(value: Column) -> Column:
         lambda total, x: total + x,
     )
     sequence = (spread == 0) | (F.abs(lagged) * F.sqrt(n.cast("double")) > MAX_CORRELATION * spread)
-    z = (uniformity + runs) / F.sqrt(F.lit(2.0))
-    return F.when(sequence | (z <= 0), 0.0).otherwise(z * z / 2 + F.log(F.lit(2.0)))
+    return F.when(sequence, 0.0).otherwise(F.greatest(F.lit(0.0), uniformity + runs))
 
 
 def family(value: Column) -> Column:
@@ -121,12 +156,12 @@ def discovery_thresholds(scored: DataFrame, rate: float) -> dict[int, float]:
         for row in own:
             above += row["count"]
             evidence = row["step"] / 20
-            if 2.718281828459045 ** -evidence <= rate * above / total:
+            if math.exp(-evidence) <= rate * above / total:
                 thresholds[kind] = evidence
     return thresholds
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     """All secrets of each document: ``doc_id``, ``text_hash`` and ``spans``, an array of (start, rank, kind, end).
 
     Spans count code points, the end exclusive, and are sorted by start, then by the order of
@@ -137,12 +172,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.001) -> DataFrame:
     one row.  An empty table gives an empty result; other columns are ignored.
     """
     shared_work_dir(docs.sparkSession)
-    value = F.col("value")
-    located = located_matches(docs).where(
-        (F.col("kind") != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= MIN_ASSIGNED)
-    )
-    evidence = F.when(F.col("kind") == "random", randomness(value))
-    listed = located.select("doc_id", "text_hash", "kind", "start", "end", evidence.alias("evidence"), family(value).alias("family")).checkpoint()
+    listed = located_matches(docs).checkpoint()
     candidates = listed.where("kind = 'random'")
     means = {r["family"]: r["mean"] for r in candidates.groupBy("family").agg(F.avg(F.col("end") - F.col("start")).alias("mean")).collect()}
     of_family = lambda values: F.element_at(F.array(*(F.lit(float(values.get(i, 1.0))) for i in range(4))), F.col("family") + 1)
@@ -170,7 +200,7 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
-def redact_secrets(docs: DataFrame, rate: float = 0.001, mark: str = "<secret>") -> DataFrame:
+def redact_secrets(docs: DataFrame, rate: float = 0.01, mark: str = "<secret>") -> DataFrame:
     """The documents with every secret replaced by ``mark``; other columns and texts are unchanged.
 
     Each text is shuffled once, to meet its spans, and taken apart into characters only after that.
