@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SAMPLE_DOCS = 200
 SAMPLE_CHARS = 600
 SAMPLE_PIECES = 6
+#: Parts of a language that are ranked on their own first.
+HASH_GROUPS = 32
 #: Bytes compressed at a time, so that a long text is judged by the dictionary and not by itself.
 BLOCK = 2048
 LEVEL = 3
@@ -37,13 +39,17 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     Rows without a language or text are left out.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("text_hash"), "text")
-    order = Window.partitionBy("lang").orderBy("text_hash")
-    chosen = known.select("lang", "text_hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    chosen = known.select("lang", "text_hash", F.pmod("text_hash", F.lit(HASH_GROUPS)).alias("group")).distinct()
+    # First within groups of a language, so that a task sees few rows of one that fills the corpus.
+    for keys in (["lang", "group"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("text_hash")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS).drop("n")
     size = SAMPLE_CHARS // SAMPLE_PIECES
     starts = [F.floor((F.length("text") - size) * i / (SAMPLE_PIECES - 1)).cast("int") + 1 for i in range(SAMPLE_PIECES)]
     pieces = F.concat_ws(" ", *(F.substring("text", start, size) for start in starts))
     part = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(pieces)
-    sample = known.join(chosen, ["lang", "text_hash"], "left_semi").groupBy("lang", "text_hash").agg(F.min(part).alias("text"))
+    # At most SAMPLE_DOCS hashes a language: sent to the texts, which then need no shuffle.
+    sample = known.join(F.broadcast(chosen), ["lang", "text_hash"], "left_semi").groupBy("lang", "text_hash").agg(F.min(part).alias("text"))
     rows = sample.orderBy("lang", "text_hash").collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
