@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.operators import audits, loading, outlook, scoring
+from frostline.operators import audits, diversion, loading, outlook, scoring
 from frostline.plans.model import Model
 
 
@@ -91,3 +91,9 @@ def exceedance_outlook(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each coming day exceeds the limits of each cargo stored at its site."""
     m = Model(spark, root)
     return outlook.exceedance_outlook(m.forecast_rows, m.responses, m.pairs, m.cargo_now)
+
+
+def diversion_sites(spark: SparkSession, root: str) -> DataFrame:
+    """For cargo at Very High at a site, the nearest other site that stores it at Low that day."""
+    m = Model(spark, root)
+    return diversion.diversion_sites(m.forecasts, m.pairs, m.cargo_now, m.locations_now)
