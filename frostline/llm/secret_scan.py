@@ -124,16 +124,15 @@ def randomness(value: Column) -> Column:
     mixed = value.rlike("[a-z]") & value.rlike("[A-Z]")
     runs += F.when(mixed, _ratio(F.regexp_count(value, F.lit(CASE_STEP)), n - 1, TEXT_CASE_STEP, RANDOM_CASE_STEP)).otherwise(0.0)
 
+    # Sums over the whole string stand outside the lambdas, which would else compute them for every character.
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, x: total + x) / n
-    centred = F.transform(codes, lambda x: x - mean)
-    spread = F.aggregate(centred, F.lit(0.0), lambda total, x: total + x * x)
-    lagged = F.aggregate(
-        F.zip_with(F.slice(centred, 1, n - 1), F.slice(centred, 2, n - 1), lambda x, y: x * y),
-        F.lit(0.0),
-        lambda total, x: total + x,
-    )
-    sequence = (spread == 0) | (F.abs(lagged) * F.sqrt(n.cast("double")) > MAX_CORRELATION * spread)
+    sum_of = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+    total, squares = sum_of(codes), sum_of(F.transform(codes, lambda x: x * x))
+    products = sum_of(F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda x, y: x * y))
+    mean, ends = total / n, F.element_at(codes, 1) + F.element_at(codes, -1)
+    spread = squares - total * mean
+    lagged = products - mean * (2 * total - ends) + (n - 1) * mean * mean
+    sequence = (F.size(F.array_distinct(chars)) == 1) | (F.abs(lagged) * F.sqrt(n.cast("double")) > MAX_CORRELATION * spread)
     return F.when(sequence, 0.0).otherwise(F.greatest(F.lit(0.0), uniformity + runs))
 
 
