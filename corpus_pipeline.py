@@ -35,7 +35,7 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that three or more documents share in one of them only."""
-    return _recounted(line_dedup.drop_shared_lines(docs), docs.columns)
+    return _recounted(line_dedup.drop_shared_lines(docs, counted=False), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

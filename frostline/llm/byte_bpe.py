@@ -142,7 +142,7 @@ class Codec:
 
 
 def _apply(df: DataFrame, content: bytes, source: str, target: str, convert) -> DataFrame:
-    schema = df.drop(source).schema.add(target, "binary")
+    schema = df.drop(source, target).schema.add(target, "binary")
     shared = df.sparkSession.sparkContext.broadcast(content)  # a vocabulary file, a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +158,12 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Replace ``text`` by ``ids``: its token ids as little-endian unsigned 32-bit integers.
 
     ``ranks`` is the content of a rank file.  Special tokens are ordinary text.  A null text counts as
-    empty and gives no ids.  All other columns, repeated rows and empty tables pass through.
+    empty and gives no ids.  A column that is already named ``ids`` gives way; all others, repeated rows
+    and empty tables pass through.
     """
     return _apply(docs, ranks, "text", "ids", lambda codec, text: codec.encode(text or ""))
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace ``ids`` by ``decoded``: the bytes of the text they stand for."""
+    """Replace ``ids`` by ``decoded``, also where a column has that name: the bytes of the text they stand for."""
     return _apply(encoded, ranks, "ids", "decoded", lambda codec, ids: codec.decode(ids or b""))

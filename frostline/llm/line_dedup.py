@@ -148,12 +148,13 @@ def lines_to_drop(docs: DataFrame, index: DataFrame, shards: int, min_chars: int
     )
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, counted: bool = True) -> DataFrame:
     """The documents without lines that at least ``min_docs`` documents hold.
 
     Such a line stays in the document with the largest ``doc_id`` among its holders, there every time
     it occurs.  Lines whose key (see ``long_line_keys``) is shorter than ``min_chars`` always stay.
-    Adds ``n_lines`` (before dropping) and ``n_dropped``; all other columns are unchanged.  A null or
+    If ``counted``, adds ``n_lines`` (before dropping) and ``n_dropped``, in place of columns that have these
+    names; all other columns are unchanged.  A null or
     empty text is one empty line and stays as it is.  Of rows that share a ``doc_id`` each counts as a
     document, and if that id keeps a line, all of them do.  A row without ``doc_id`` keeps all its lines
     and counts for none.  An empty table gives an empty result.
@@ -166,7 +167,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     drops = lines_to_drop(named, index, shards, min_chars).toDF("__doc_id", "__text_hash", "__drop")
     same = (docs["doc_id"] == drops["__doc_id"]) & (text_hash() == drops["__text_hash"])
     joined = docs.join(drops, same, "left").drop("__doc_id", "__text_hash")
-    schema = joined.drop("__drop").withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
+    counts = {c: F.lit(0).cast("long") for c in ("n_lines", "n_dropped")} if counted else {}
+    schema = joined.drop("__drop").withColumns(counts).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +180,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
                 n_dropped.append(len(drop))
                 texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop) if drop else text)
             out = {c: batch[c] for c in batch.schema.names if c != "__drop"}
-            out |= {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
+            out["text"] = pa.array(texts, pa.string())
+            if counted:
+                out |= {"n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
             yield pa.RecordBatch.from_arrays([out[f.name] for f in schema], schema.names)
 
     return joined.mapInArrow(cut, schema)
