@@ -19,8 +19,8 @@ PAIRS_PER_KEY = 1000
 
 
 def shuffle_partitions(spark) -> int:
-    """The configured shuffle partition count, or the default parallelism when it is not a number."""
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", ""))
+    """The shuffle partition count, set or Spark's own, or the default parallelism when it is not a number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")  # a default given here would have to be a number
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
-from frostline.operators import ingest
+from frostline.operators import ingest, scoring
 from frostline.operators.ordering import number_rows
 from frostline.sources import schemas
 
@@ -130,3 +130,10 @@ def test_plan_level_dedupe_reports_dropped_rows_on_request(spark, data_dir):
     kept = ingest.dedupe_keep_first(feed.normalize_forecast(spark, f"{data_dir}/sf0.001"), report).count()
     rows = feed.normalize_forecast(spark, f"{data_dir}/sf0.001").count()
     assert report.dropped == rows - kept
+
+
+def test_partition_count_without_a_setting_is_the_default_of_spark(spark):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.shuffle.partitions")
+    assert scoring.shuffle_partitions(plain) == 200
+    assert scoring.shuffle_partitions(spark) == 8
