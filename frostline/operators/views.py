@@ -76,6 +76,8 @@ def risk_assessments(
 
     ``daily`` is the daily forecast view.  Limits are the cargo's current ones,
     even where a label was graded under older limits.  Repeated assessments stay.
+    Days and warehouses are hashed, as they have one row per id: sorting the
+    assessments for each join would hold far more in a task.
     """
     wh = warehouses_now.select("warehouse_id", "warehouse_name", "street_address")
     cargo = cargo_now.select(
@@ -95,8 +97,8 @@ def risk_assessments(
         "weather_category",
     )
     return (
-        assessments.join(day, "forecast_id")
-        .join(wh, "warehouse_id")
+        assessments.join(day.hint("shuffle_hash"), "forecast_id")
+        .join(wh.hint("shuffle_hash"), "warehouse_id")
         .join(cargo, "cargo_type_id")
         .select(*RISK_VIEW_COLUMNS)
     )
