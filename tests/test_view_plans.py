@@ -8,6 +8,7 @@ from frostline.plans import reporting
 
 DATASETS = [
     "precipitation_by_day",
+    "cargo_risk_history",
 ]
 
 
