@@ -9,6 +9,7 @@ from frostline.plans import reporting
 DATASETS = [
     "precipitation_by_day",
     "cargo_risk_history",
+    "headline_kpis",
 ]
 
 
