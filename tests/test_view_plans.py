@@ -10,6 +10,7 @@ DATASETS = [
     "precipitation_by_day",
     "cargo_risk_history",
     "headline_kpis",
+    "latest_day",
 ]
 
 
