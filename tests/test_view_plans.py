@@ -11,6 +11,7 @@ DATASETS = [
     "cargo_risk_history",
     "headline_kpis",
     "latest_day",
+    "risk_drivers",
 ]
 
 
