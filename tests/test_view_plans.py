@@ -12,6 +12,7 @@ DATASETS = [
     "headline_kpis",
     "latest_day",
     "risk_drivers",
+    "vw_risk_assessments",
 ]
 
 
