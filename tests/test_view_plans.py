@@ -13,6 +13,7 @@ DATASETS = [
     "latest_day",
     "risk_drivers",
     "vw_risk_assessments",
+    "warehouse_risk_counts",
 ]
 
 
