@@ -14,6 +14,7 @@ DATASETS = [
     "risk_drivers",
     "vw_risk_assessments",
     "warehouse_risk_counts",
+    "weather_strip",
 ]
 
 
