@@ -126,7 +126,7 @@ def warehouse_summary(assessments: DataFrame, warehouses_now: DataFrame) -> Data
     scan and joining it back.
     """
     named = assessments.select("warehouse_id", "cargo_type_id", "forecast_date", "risk_level").join(
-        warehouses_now.select("warehouse_id", "warehouse_name"), "warehouse_id"
+        warehouses_now.select("warehouse_id", "warehouse_name").hint("shuffle_hash"), "warehouse_id"
     )
     per_cargo = named.groupBy("forecast_date", "warehouse_name", "cargo_type_id").agg(
         *[risk.level_count(lvl).alias(c) for c, lvl in LEVEL_COUNT_COLUMNS.items()],

@@ -15,6 +15,7 @@ DATASETS = [
     "vw_risk_assessments",
     "warehouse_risk_counts",
     "weather_strip",
+    "vw_warehouse_summary",
 ]
 
 
