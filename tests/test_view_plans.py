@@ -16,6 +16,7 @@ DATASETS = [
     "warehouse_risk_counts",
     "weather_strip",
     "vw_warehouse_summary",
+    "threshold_proximity",
 ]
 
 
