@@ -1,99 +1,121 @@
 """Where to send cargo whose intake must stop: the nearest other site that holds it at low risk.
 
-Sites lie on a sphere inside a cube, which is halved again and again into cells.  A search starts with
-the whole cube and looks only into cells that hold a suitable site and may hold the nearest one, so a
-region without any is crossed at coarse cells and no site is compared with all others.
+The sites that store a cargo on a day are dealt to one task by cargo and day, each site once.  The task
+halves the open ones again and again into boxes and looks only into boxes that may hold the nearest, so no
+site is compared with all others.  It holds the sites of one cargo and day at a time, about 50 bytes each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
-from frostline.sources.tables import TableStore
 
 EARTH_RADIUS_KM = 6371.0088
-#: Each search step halves the cells so many times; the last cells are about 3 km wide.
-HALVINGS, STEPS = 2, 6
-#: Squared distances in the cube, whose half edge is 1, that may differ by rounding alone.
-ROUNDING = 1e-12
+#: Sites in a box that is not halved further, and places searched for at once.
+BOX, BATCH = 16, 4096
+#: A little over a millimetre, in earth radii: distances this close may be equal.
+CLOSE = 2e-10
 
 CARGO_DAY = ["forecast_date", "cargo_type_id"]
 SITE_DAY = ["location_id", *CARGO_DAY]
-AXES = ["x", "y", "z"]
+FOUND = "location_id long, forecast_date date, cargo_type_id long, warehouses long, divert_location_id long, distance_km double"
 
 
 def site_levels(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFrame) -> DataFrame:
     """Per site, date and cargo stored there, the highest risk score and the number of warehouses.
 
-    All warehouses of a site share its forecast, so a cargo is graded once for all of them.
+    All warehouses of a site share its forecast, so a cargo is graded once for all of them.  A score never
+    falls as a measure rises, so a day's highest measures give its highest score.
     """
+    measures = ["temp_max_f", "humidity_avg_pct"]
     stored = pairs.groupBy("location_id", "cargo_type_id").agg(F.countDistinct("warehouse_id").alias("warehouses"))
     limits = cargo_now.select("cargo_type_id", F.col("temp_max_f").alias("_cargo_temp"), F.col("humidity_max_pct").alias("_cargo_hum"))
+    by_site = forecasts.select("location_id", "forecast_date", *measures).repartition("location_id")  # serves the join too
+    days = by_site.groupBy("location_id", "forecast_date").agg(*[F.max(c).alias(c) for c in measures])
     score = F.greatest(risk.score_exceedance("temp_max_f", "_cargo_temp"), risk.score_exceedance("humidity_avg_pct", "_cargo_hum"))
-    graded = forecasts.join(stored.join(limits, "cargo_type_id"), "location_id")
-    return graded.groupBy(*SITE_DAY).agg(F.max(score).alias("score"), F.max("warehouses").alias("warehouses"))
+    return days.join(stored.join(limits, "cargo_type_id"), "location_id").select(*SITE_DAY, score.alias("score"), "warehouses")
 
 
-def positions(locations_now: DataFrame) -> DataFrame:
-    """Sites with both coordinates, in radians and as a point of the unit sphere."""
-    known = locations_now.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
-        "location_id", *[F.radians(F.col(c).cast("double")).alias(name) for c, name in [("latitude", "lat"), ("longitude", "lon")]]
-    )
-    return known.withColumns({"x": F.cos("lat") * F.cos("lon"), "y": F.cos("lat") * F.sin("lon"), "z": F.sin("lat")})
-
+def _on_sphere(places: np.ndarray) -> np.ndarray:
+    lat, lon = places.real, places.imag
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
 
-def _cell(axis: str, cells: int) -> Column:
-    return F.least(F.floor((F.col(axis) + 1) * (cells / 2)), F.lit(cells - 1)).cast("int")
 
+def _distance_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    half = np.sin((a.real - b.real) / 2) ** 2 + np.cos(a.real) * np.cos(b.real) * np.sin((a.imag - b.imag) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1)))
 
-def _distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
-    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
-    chord = half(lat, other_lat) + F.cos(lat) * F.cos(other_lat) * half(lon, other_lon)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
+def _boxes(points: np.ndarray) -> list[np.ndarray]:
+    """Point numbers by box, for boxes halved across their widest side until they hold ``BOX`` points.
 
-def nearest_open_site(closed: DataFrame, open_: DataFrame) -> DataFrame:
-    """For each closed site, date and cargo, the nearest site that is open for that cargo and date.
-
-    Both sides carry ``SITE_DAY`` and the columns of ``positions``.  Distances that agree to a millimetre
-    are equal, and the lowest ``location_id`` wins.  Rows without any open site are left out.
+    Some points are taken twice, so that all boxes of a level hold equally many.
     """
-    places = ["lat", "lon", *AXES]
-    open_ = open_.groupBy(*CARGO_DAY, *places).agg(F.min("location_id").alias("divert_location_id"))
-    search = closed.select(*SITE_DAY, *places, *[F.lit(0).alias(f"_{a}") for a in AXES])
-    parents, one_search = [f"_{a}" for a in AXES], Window.partitionBy(*SITE_DAY)
-    for step in range(1, STEPS + 1):
-        cells = 2 ** (HALVINGS * step)
-        inner = open_.select(*CARGO_DAY, *[_cell(a, cells).alias(f"_in_{a}") for a in AXES]).distinct()
-        inner = inner.withColumns({f"_{a}": F.shiftright(f"_in_{a}", HALVINGS) for a in AXES})
-        nearest = farthest = F.lit(0.0)
-        for a in AXES:
-            low = F.col(f"_in_{a}") * (2 / cells) - 1 - F.col(a)  # from the site to the cell's lower side
-            high = low + 2 / cells
-            nearest += F.pow(F.greatest(low, -high, F.lit(0.0)), 2)
-            farthest += F.pow(F.greatest(-low, high), 2)
-        search = (
-            search.join(inner, [*CARGO_DAY, *parents])
-            .withColumns({"_nearest": nearest, "_farthest": farthest})
-            .withColumn("_reach", F.min("_farthest").over(one_search))  # an open site lies no farther than this
-            .where(F.col("_nearest") <= F.col("_reach") + ROUNDING)
-            .select(*SITE_DAY, *places, *[F.col(f"_in_{a}").alias(f"_{a}") for a in AXES])
-        )
-    found = open_.select(
-        *CARGO_DAY, "divert_location_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-        *[_cell(a, 2 ** (HALVINGS * STEPS)).alias(f"_{a}") for a in AXES],
-    )
-    distance = _distance_km("lat", "lon", "_lat", "_lon")
-    best = F.min(F.struct(F.round("distance_km", 6).alias("order"), "divert_location_id", "distance_km")).alias("_best")
-    return (
-        search.join(found, [*CARGO_DAY, *parents])
-        .withColumn("distance_km", distance)
-        .groupBy(*SITE_DAY)
-        .agg(best)
-        .select(*SITE_DAY, "_best.divert_location_id", "_best.distance_km")
-    )
+    size = BOX
+    while size < len(points):
+        size *= 2
+    levels = [np.resize(np.arange(len(points)), (1, size))]
+    while (held := levels[-1]).shape[1] > BOX:
+        inside = points[held]
+        widest = np.ptp(inside, axis=1).argmax(axis=1)[:, None, None]
+        order = np.take_along_axis(inside, widest, axis=2)[:, :, 0].argsort(axis=1)
+        levels.append(np.take_along_axis(held, order, axis=1).reshape(2 * len(held), -1))
+    return levels
+
+
+def nearest_places(asked: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of asked places and of those nearest to them, all that are equally near to a millimetre.
+
+    Places are latitude + i longitude, in radians.  An asked place that is not a number finds nothing.
+    """
+    points, found = _on_sphere(places), []
+    levels = _boxes(points)
+    sides = [(points[held].min(axis=1), points[held].max(axis=1), points[held[:, held.shape[1] // 2]]) for held in levels]
+    for start in range(0, len(asked), BATCH):
+        spots = _on_sphere(asked[start : start + BATCH])
+        who, box, reach = np.arange(len(spots)), np.zeros(len(spots), int), np.full(len(spots), np.inf)
+        for level, (low, high, middle) in enumerate(sides):
+            if level:
+                who, box = np.repeat(who, 2), np.stack([2 * box, 2 * box + 1], axis=1).ravel()
+            spot = spots[who]
+            np.minimum.at(reach, who, np.linalg.norm(spot - middle[box], axis=1))  # the nearest lies no farther
+            gap = np.linalg.norm(np.maximum(np.maximum(low[box] - spot, spot - high[box]), 0), axis=1)
+            near = gap <= reach[who] + CLOSE
+            who, box = who[near], box[near]
+        held = levels[-1][box]
+        far = np.linalg.norm(spots[who][:, None] - points[held], axis=2)
+        np.minimum.at(reach, who, far.min(axis=1))
+        row, column = np.nonzero(far <= reach[who][:, None] + CLOSE)
+        found.append((start + who[row], held[row, column]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def send_away(sites: pa.Table) -> pa.Table:
+    """The closed sites of one cargo and date, each with the nearest open one; open sites have no ``warehouses``.
+
+    Distances that agree to a millimetre are equal, and the lowest ``location_id`` wins.
+    """
+    closed = sites.filter(pc.is_valid(sites["warehouses"]))
+    open_ = sites.filter(pc.is_null(sites["warehouses"])).sort_by("location_id")
+    place = lambda rows: rows["lat"].to_numpy() + 1j * rows["lon"].to_numpy()
+    asked, asked_by = np.unique(place(closed), return_inverse=True)
+    places, first = np.unique(place(open_), return_index=True)  # the lowest id at each place
+    target, distance = np.zeros(len(asked), int), np.full(len(asked), np.nan)
+    if len(asked) and len(places):
+        who, near = nearest_places(asked, places)
+        ids, km = open_["location_id"].to_numpy()[first[near]], _distance_km(asked[who], places[near])
+        order = np.lexsort((ids, np.round(km, 6), who))
+        who, best = np.unique(who[order], return_index=True)
+        target[who], distance[who] = ids[order][best], km[order][best]
+    none = np.isnan(distance)[asked_by]
+    return closed.select([*SITE_DAY, "warehouses"]).append_column(
+        "divert_location_id", pa.array(target[asked_by], pa.int64(), mask=none)
+    ).append_column("distance_km", pa.array(distance[asked_by], pa.float64(), mask=none))
 
 
 def diversion_sites(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFrame, locations_now: DataFrame) -> DataFrame:
@@ -102,11 +124,13 @@ def diversion_sites(forecasts: DataFrame, pairs: DataFrame, cargo_now: DataFrame
     ``warehouses`` counts those at the site that store the cargo.  Without such a site, or without the
     site's own coordinates, ``divert_location_id`` and ``distance_km`` are null.
     """
-    ends = F.col("score").isin(risk.LEVELS.index(risk.LOW), risk.LEVELS.index(risk.VERY_HIGH))
-    store = TableStore.fresh(forecasts.sparkSession)  # every search step reads these few columns again
-    levels = store.replace("site_levels", site_levels(forecasts, pairs, cargo_now).where(ends))
-    closed = levels.where(F.col("score") == risk.LEVELS.index(risk.VERY_HIGH)).drop("score")
-    open_ = levels.where(F.col("score") == risk.LEVELS.index(risk.LOW)).select(*SITE_DAY)
-    placed = positions(locations_now)
-    found = nearest_open_site(closed.join(placed, "location_id"), open_.join(placed, "location_id"))
-    return closed.join(found, SITE_DAY, "left").select(*SITE_DAY, "warehouses", "divert_location_id", "distance_km")
+    closed = F.col("score") == risk.LEVELS.index(risk.VERY_HIGH)
+    open_ = (F.col("score") == risk.LEVELS.index(risk.LOW)) & F.expr("forecast_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    levels = site_levels(forecasts, pairs, cargo_now).join(locations_now.select("location_id", "latitude", "longitude"), "location_id", "left")
+    dealt = (
+        levels.where(closed | open_)
+        .select(*SITE_DAY, F.when(closed, F.col("warehouses")).alias("warehouses"), "latitude", "longitude")
+        .repartition(*CARGO_DAY)  # decimals take less room in the shuffle than radians
+    )
+    radians = [F.radians(F.col(c).cast("double")).alias(name) for c, name in [("latitude", "lat"), ("longitude", "lon")]]
+    return dealt.select(*SITE_DAY, "warehouses", *radians).groupBy(*CARGO_DAY).applyInArrow(send_away, FOUND)

@@ -59,3 +59,12 @@ def test_the_search_equals_a_comparison_with_every_site(spark):
     for i in (i for i, t in temps.items() if t == HOT):
         distance, best = min((round(kilometres(places[i], places[j]), 6), j) for j in mild)
         assert got[i, 1][1] == best and got[i, 1][2] == pytest.approx(distance, abs=1e-5)
+
+
+def test_sites_are_dealt_by_cargo_and_day_only_once(spark):
+    """Dealing them again for each step of the search took over ten times the room on disk."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side were small
+    rows = diversion.diversion_sites(*[large.createDataFrame([], s) for s in (FORECASTS, PAIRS, CARGO, PLACES)])
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "Exchange hashpartitioning" in line and "forecast_date" in line]) == 1
