@@ -66,6 +66,21 @@ RISK_VIEW_COLUMNS = [
 ]
 
 
+GRADES = ["temp_risk", "humidity_risk", "precip_risk", "risk_level"]
+
+
+def with_short_grades(assessments: DataFrame) -> DataFrame:
+    """Known labels as their scores, which take far less room in a shuffle; any other text stays as it is."""
+    known = {c: F.col(c).isin(risk.LEVELS) for c in GRADES}
+    scores = {f"_{c}": F.when(known[c], risk.score(c)).cast("byte") for c in GRADES}
+    return assessments.withColumns(scores | {c: F.when(~known[c], F.col(c)) for c in GRADES})
+
+
+def with_full_grades(shortened: DataFrame) -> DataFrame:
+    """The labels again, from ``with_short_grades``."""
+    return shortened.withColumns({c: F.coalesce(c, risk.label(f"_{c}")) for c in GRADES})
+
+
 def risk_assessments(
     assessments: DataFrame,
     warehouses_now: DataFrame,
@@ -96,12 +111,13 @@ def risk_assessments(
         "weather_icon",
         "weather_category",
     )
-    return (
-        assessments.join(day.hint("shuffle_hash"), "forecast_id")
+    joined = (
+        with_short_grades(assessments)
+        .join(day.hint("shuffle_hash"), "forecast_id")
         .join(wh.hint("shuffle_hash"), "warehouse_id")
         .join(cargo, "cargo_type_id")
-        .select(*RISK_VIEW_COLUMNS)
     )
+    return with_full_grades(joined).select(*RISK_VIEW_COLUMNS)
 
 
 LEVEL_COUNT_COLUMNS = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from frostline.operators import views
 from frostline.plans import reporting
 
 DATASETS = [
@@ -28,3 +29,22 @@ def test_assessments_are_not_sorted_to_be_joined(spark, data_dir, dataset):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert not [line for line in joins if "forecast_id" in line or "warehouse_id" in line]
+
+
+def shuffled(spark, data_dir, dataset) -> list[tuple[str, str]]:
+    """Each shuffle of a dataset's plan with the step that fills it."""
+    plan = getattr(reporting, dataset)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [(line, below) for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+
+
+@pytest.mark.parametrize("dataset", ["vw_risk_assessments"])
+def test_grades_are_shuffled_as_scores(spark, data_dir, dataset):
+    assert [below for line, below in shuffled(spark, data_dir, dataset) if "(forecast_id" in line and "AS _risk_level" in below]
+
+
+def test_labels_outlast_being_shortened(spark):
+    odd = [("Low", "low", None, ""), ("Very High", "Made up", "Unknown", "High ")]  # labels made up for this test
+    rows = spark.createDataFrame(odd, ", ".join(f"{c} string" for c in views.GRADES))
+    short = views.with_short_grades(rows)
+    assert [r.temp_risk for r in short.collect()] == [None, None]
+    assert [tuple(r) for r in views.with_full_grades(short).select(*views.GRADES).collect()] == odd
