@@ -37,7 +37,7 @@ def shuffled(spark, data_dir, dataset) -> list[tuple[str, str]]:
     return [(line, below) for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
 
 
-@pytest.mark.parametrize("dataset", ["vw_risk_assessments", "filter_assessments"])
+@pytest.mark.parametrize("dataset", ["vw_risk_assessments", "filter_assessments", "cargo_page"])
 def test_grades_are_shuffled_as_scores(spark, data_dir, dataset):
     assert [below for line, below in shuffled(spark, data_dir, dataset) if "(forecast_id" in line and "AS _risk_level" in below]
 
