@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from frostline.functions import risk
 from frostline.operators.ordering import number_rows
 from frostline.operators.scoring import shuffle_partitions
-from frostline.operators.views import LEVEL_COUNT_COLUMNS
+from frostline.operators.views import LEVEL_COUNT_COLUMNS, with_full_grades, with_short_grades
 
 
 def _given(values: Sequence | None) -> bool:
@@ -381,6 +381,12 @@ DETAIL_COLUMNS = [
 ]
 
 
+def _numbered_by_severity(rows: DataFrame) -> DataFrame:
+    """All rows numbered in ``severity_order``; sorted and checkpointed with scores for labels, which are shorter."""
+    order = [F.coalesce("_risk_level", F.lit(0)).desc(), F.col("risk_id").asc()]
+    return with_full_grades(number_rows(with_short_grades(rows), order)).select(*DETAIL_COLUMNS)
+
+
 def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, page: int | None = None) -> DataFrame:
     """Filtered rows, most severe first and numbered; one page of fifteen when ``page`` is given.
 
@@ -396,10 +402,10 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
         *[c for c in DETAIL_COLUMNS if c != "position"]
     )
     if page is None:
-        return number_rows(rows, severity_order()).select(*DETAIL_COLUMNS)
+        return _numbered_by_severity(rows)
     first, last = PAGE_SIZE * page + 1, PAGE_SIZE * (page + 1)
     if last > TOP_ROWS:
-        return number_rows(rows, severity_order()).where(F.col("position").between(first, last)).select(*DETAIL_COLUMNS)
+        return _numbered_by_severity(rows).where(F.col("position").between(first, last))
     top = rows.orderBy(*severity_order()).limit(last)
     # This window sees at most TOP_ROWS rows.
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*severity_order())).cast("long"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from frostline.operators import views
+from frostline.operators import dashboard, views
 from frostline.plans import reporting
 
 DATASETS = [
@@ -48,3 +48,11 @@ def test_labels_outlast_being_shortened(spark):
     short = views.with_short_grades(rows)
     assert [r.temp_risk for r in short.collect()] == [None, None]
     assert [tuple(r) for r in views.with_full_grades(short).select(*views.GRADES).collect()] == odd
+
+
+def test_the_detail_table_is_sorted_with_scores_for_labels(spark, data_dir, monkeypatch):
+    sorted_rows = []
+    numbered = dashboard.number_rows
+    monkeypatch.setattr(dashboard, "number_rows", lambda rows, order: sorted_rows.append(rows) or numbered(rows, order))
+    reporting.assessment_detail(spark, f"{data_dir}/sf0.001")
+    assert {r.risk_level for r in sorted_rows[0].select("risk_level").distinct().collect()} == {None}
