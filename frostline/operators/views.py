@@ -8,7 +8,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions import risk
@@ -134,27 +134,36 @@ def warehouse_summary(assessments: DataFrame, warehouses_now: DataFrame) -> Data
     Namesakes at different sites merge, as the grain is the name.  Aggregation
     runs in two steps, first per (date, name, cargo type) and then per (date,
     name), so the distinct cargo count needs no expand and every step combines
-    map-side; a very common name does not gather its rows in one task.
+    map-side; a very common name does not gather its rows in one task.  Until
+    the end the lowest id of its warehouses stands for a name, as it is shorter.
     ``worst_risk_level`` is the greatest label in plain text order (so High
     with Low gives Low); ``worst_risk_by_severity`` is the label of the top score.
     The string ``max`` makes Spark aggregate by sorting; one sorted pass over
     the rows still costs less than splitting the string part into a second
     scan and joining it back.
     """
+    namesakes = Window.partitionBy("warehouse_name")
+    names = warehouses_now.select("warehouse_id", "warehouse_name", F.min("warehouse_id").over(namesakes).alias("_first_id"))
     named = assessments.select("warehouse_id", "cargo_type_id", "forecast_date", "risk_level").join(
-        warehouses_now.select("warehouse_id", "warehouse_name").hint("shuffle_hash"), "warehouse_id"
+        names.select("warehouse_id", "_first_id").hint("shuffle_hash"), "warehouse_id"
     )
-    per_cargo = named.groupBy("forecast_date", "warehouse_name", "cargo_type_id").agg(
+    per_cargo = named.groupBy("forecast_date", "_first_id", "cargo_type_id").agg(
         *[risk.level_count(lvl).alias(c) for c, lvl in LEVEL_COUNT_COLUMNS.items()],
         F.max(risk.score("risk_level")).alias("max_risk_score"),
         F.max("risk_level").alias("worst_risk_level"),
     )
-    return per_cargo.groupBy("forecast_date", "warehouse_name").agg(
+    per_name = per_cargo.groupBy("forecast_date", "_first_id").agg(
         F.count(F.lit(1)).alias("cargo_types_stored"),
         *[F.sum(c).cast("long").alias(c) for c in LEVEL_COUNT_COLUMNS],
         F.max("max_risk_score").alias("max_risk_score"),
         F.max("worst_risk_level").alias("worst_risk_level"),
-    ).withColumn("worst_risk_by_severity", risk.label("max_risk_score"))
+    )
+    return per_name.join(names.where("warehouse_id = _first_id").drop("warehouse_id").hint("shuffle_hash"), "_first_id").select(
+        "forecast_date",
+        "warehouse_name",
+        *[c for c in per_name.columns if c not in ("forecast_date", "_first_id")],
+        risk.label("max_risk_score").alias("worst_risk_by_severity"),
+    )
 
 
 def executive_kpis(daily: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def test_grades_are_shuffled_as_scores(spark, data_dir, dataset):
     assert [below for line, below in shuffled(spark, data_dir, dataset) if "(forecast_id" in line and "AS _risk_level" in below]
 
 
+def test_the_summary_shuffles_assessments_without_warehouse_names(spark, data_dir):
+    by_date = [line for line, _ in shuffled(spark, data_dir, "vw_warehouse_summary") if "(forecast_date" in line]
+    assert by_date and not [line for line in by_date if "warehouse_name" in line]
+
+
 def test_labels_outlast_being_shortened(spark):
     odd = [("Low", "low", None, ""), ("Very High", "Made up", "Unknown", "High ")]  # labels made up for this test
     rows = spark.createDataFrame(odd, ", ".join(f"{c} string" for c in views.GRADES))
