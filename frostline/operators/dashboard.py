@@ -306,6 +306,10 @@ def cargo_days(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataFra
     )
 
 
+#: What ``cargo_days`` and the order of ``assessment_detail`` need of the filtered rows.
+CARGO_ROW_COLUMNS = ["risk_id", "forecast_date", "cargo_name", "precip_risk", "risk_level", "actual_precip_prob"]
+
+
 def cargo_risk_history(view: DataFrame, cargo=None, bodies=None, levels=None) -> DataFrame:
     """Highest score per date and cargo name over the filtered rows."""
     return history_figures(cargo_days(view, cargo, bodies, levels))
@@ -412,6 +416,13 @@ def assessment_detail(view: DataFrame, cargo=None, bodies=None, levels=None, pag
     return numbered.where(F.col("position") >= first).select(*DETAIL_COLUMNS)
 
 
+def ids_to_page(rows: DataFrame, page: int | None) -> DataFrame | None:
+    """The ids of the filtered ``rows`` up to the end of a page; None when that takes more than ``TOP_ROWS`` of them."""
+    if page is None or not 0 < PAGE_SIZE * (page + 1) <= TOP_ROWS:
+        return None
+    return rows.orderBy(*severity_order()).limit(PAGE_SIZE * (page + 1)).select("risk_id")
+
+
 FILTER_OPTIONS = ["forecast_date", "warehouse_name", "cargo_name", "regulatory_body"]
 
 

@@ -90,6 +90,13 @@ class Model:
         one.assessments = TableStore.fresh(self.spark).replace("day_assessments", rows)
         return one
 
+    def with_ids(self, ids: DataFrame) -> Model:
+        """This model with only the assessments whose ``risk_id`` is in ``ids``, a small table."""
+        one = Model(self.spark, self.root)
+        wanted = F.broadcast(ids.select(F.col("risk_id").alias("_wanted")))
+        one.assessments = self.assessments.join(wanted, F.col("risk_id").eqNullSafe(F.col("_wanted")), "left_semi")
+        return one
+
     def register_views(self) -> list[str]:
         """Register the stored tables and the four reporting views as temporary views for SQL."""
         named = {name: self.tables[name] for name in ["daily_forecasts", "risk_assessments"]}

@@ -171,15 +171,23 @@ def warehouse_datasets(m: Model, warehouses=None, levels=None) -> dict[str, Data
 
 
 def cargo_datasets(m: Model, cargo=None, bodies=None, levels=None, page: int | None = 0) -> dict[str, DataFrame]:
-    """Reads the assessments for the daily figures and for the detail table, and the latest day's once more."""
-    days = TableStore.fresh(m.spark).replace("cargo_days", dashboard.cargo_days(m.risk_view, cargo, bodies, levels))
+    """Joins all assessments once, with few columns; then only the latest day's and those up to the page's end.
+
+    A page too late for that, or all pages at once, take the whole view for the detail table.
+    """
+    kept = TableStore.fresh(m.spark)
+    filtered = dashboard.filter_assessments(m.risk_view, cargo=cargo, bodies=bodies, levels=levels)
+    rows = kept.replace("cargo_rows", filtered.select(*dashboard.CARGO_ROW_COLUMNS))
+    days = kept.replace("cargo_days", dashboard.cargo_days(rows))
     today = m.at_day(days.agg(F.max("forecast_date")).first()[0]).risk_view
+    ids = dashboard.ids_to_page(rows, page)
+    listed = m.risk_view if ids is None else m.with_ids(ids).risk_view
     return {
         "cargo_risk_history": dashboard.history_figures(days),
         "risk_drivers": dashboard.risk_drivers(today, cargo, bodies, levels),
         "precipitation_by_day": dashboard.precipitation_figures(days),
         "exposure_points": dashboard.exposure_points(today, cargo, bodies, levels),
-        "assessment_detail": dashboard.assessment_detail(m.risk_view, cargo, bodies, levels, page),
+        "assessment_detail": dashboard.assessment_detail(listed, cargo, bodies, levels, page),
     }
 
 

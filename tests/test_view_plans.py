@@ -6,6 +6,7 @@ import pytest
 
 from frostline.operators import dashboard, views
 from frostline.plans import reporting
+from frostline.plans.model import Model
 
 DATASETS = [
     "precipitation_by_day",
@@ -61,3 +62,12 @@ def test_the_detail_table_is_sorted_with_scores_for_labels(spark, data_dir, monk
     monkeypatch.setattr(dashboard, "number_rows", lambda rows, order: sorted_rows.append(rows) or numbered(rows, order))
     reporting.assessment_detail(spark, f"{data_dir}/sf0.001")
     assert {r.risk_level for r in sorted_rows[0].select("risk_level").distinct().collect()} == {None}
+
+
+@pytest.mark.parametrize("page", [0, 2])
+def test_a_page_of_the_detail_table_joins_only_the_assessments_up_to_its_end(spark, data_dir, page):
+    root = f"{data_dir}/sf0.001"
+    detail = reporting.cargo_datasets(Model(spark, root), page=page)["assessment_detail"]
+    assert "Join LeftSemi" in detail._jdf.queryExecution().optimizedPlan().toString()
+    every = reporting.assessment_detail(spark, root).where(f"position between {15 * page + 1} and {15 * page + 15}")
+    assert detail.orderBy("position").collect() == every.orderBy("position").collect()
